@@ -211,14 +211,29 @@ def first_rows_flag(df: DataFrame, order_by: str, k: int) -> Column:
     return F.col(order_by) <= F.lit(kth)
 
 
-def cumulative_counts(counts: DataFrame, key: str, cnt: str = "cnt", buckets: int | None = None) -> DataFrame:
+def text_sort_key(c: Column) -> Column:
+    """A bigint that orders like the first 7 UTF-8 bytes of a string.
+
+    Byte order of UTF-8 is code-point order, so range buckets cut on this
+    key keep whole strings in global order; equal prefixes share a bucket.
+    """
+    head = F.substring(F.encode(c, "UTF-8"), 1, 7)
+    return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("bigint")
+
+
+def cumulative_counts(counts: DataFrame, key: str, cnt: str = "cnt", buckets: int | None = None,
+                      bucket_key: Column | None = None) -> DataFrame:
     """Add ``cum_before`` and ``cum_incl``: running totals of ``cnt`` along ``key``.
 
     ``counts`` has one row per distinct key. Each range bucket sums its own
     rows with a window; the bucket totals, one row per bucket, are summed
-    across buckets and broadcast back.
+    across buckets and broadcast back. ``bucket_key`` must order like
+    ``key`` (for text, :func:`text_sort_key`).
     """
-    b = with_bucket(counts, key, buckets)
+    if bucket_key is not None:
+        b = with_bucket(counts.withColumn("_bkey", bucket_key), "_bkey", buckets).drop("_bkey")
+    else:
+        b = with_bucket(counts, key, buckets)
     w = (Window.partitionBy("_bucket").orderBy(F.col(key))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = b.withColumn("_in", F.sum(F.col(cnt)).over(w))

@@ -263,12 +263,14 @@ def scale_features(features: DataFrame, group_by: Sequence[str] = ()) -> DataFra
     With ``group_by`` (for example table_name) each group is scaled on its
     own, through one grouped aggregate joined back on the group keys.
     """
+    # The feature table has one row per column: caching it is cheap and saves
+    # recomputing the profile for the bounds and for the projection.
     clean = features.select(
         *group_by, "column_name",
         *[F.when(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))
                  | (F.abs(F.col(c).cast("double")) == float("inf")), F.lit(0.0))
           .otherwise(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES],
-        *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in FLAG_FEATURES])
+        *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in FLAG_FEATURES]).cache()
     bounds = clean.groupBy(*group_by).agg(*[F.min(c).alias(f"_lo_{c}") for c in NUMERIC_FEATURES],
                                           *[F.max(c).alias(f"_hi_{c}") for c in NUMERIC_FEATURES])
     if group_by:
