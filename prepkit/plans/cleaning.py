@@ -259,3 +259,70 @@ def ordered_distinct_counts(df: DataFrame, columns) -> dict[str, int]:
     out.update({r["column_name"]: r["count"] for r in rows})
     return out
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+MEAN_MULTIPLIER_FILL_SQL = """
+SELECT * REPLACE (coalesce(multiplier, (SELECT CAST(trunc(avg(multiplier)) AS INTEGER) FROM meters)) AS multiplier)
+FROM meters
+"""
+MEDIAN_BUDGET_FILL_SQL = """
+SELECT * REPLACE (coalesce(monthly_budget, (SELECT quantile_cont(monthly_budget, 0.5) FROM sites)) AS monthly_budget)
+FROM sites
+"""
+MODE_CITY_FILL_SQL = """
+SELECT * REPLACE (coalesce(city, (SELECT city FROM sites WHERE city IS NOT NULL GROUP BY city
+                                  ORDER BY count(*) DESC, city LIMIT 1)) AS city)
+FROM sites
+"""
+ZERO_ENERGY_FILL_SQL = """
+SELECT * REPLACE (CASE WHEN kwh IS NULL OR isnan(kwh) THEN 0.0 ELSE kwh END AS kwh) FROM readings
+"""
+FORWARD_FILLED_INSTALLED_SQL = """
+SELECT * REPLACE (coalesce(installed, last_value(installed IGNORE NULLS) OVER (ORDER BY meter_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS installed)
+FROM meters
+"""
+BACKWARD_FILLED_FIRMWARE_SQL = """
+SELECT * REPLACE (coalesce(firmware, first_value(firmware IGNORE NULLS) OVER (ORDER BY meter_id
+                  ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS firmware)
+FROM meters
+"""
+READINGS_WITH_ENERGY_SQL = "SELECT * FROM readings WHERE kwh IS NOT NULL AND NOT isnan(kwh)"
+DISTINCT_INSPECTIONS_SQL = "SELECT DISTINCT * FROM inspections"
+INSPECTION_REPEATS_SQL = """
+SELECT count(*) AS rows_before, (SELECT count(*) FROM (SELECT DISTINCT * FROM inspections)) AS rows_after,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM inspections)) AS removed,
+       CAST(10 AS INTEGER) AS columns
+FROM inspections
+"""
+ENERGY_IQR_SQL = """
+WITH v AS (SELECT kwh AS x FROM readings WHERE kwh IS NOT NULL AND NOT isnan(kwh)),
+     q AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v)
+SELECT 'kwh' AS column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
+       (SELECT count(*) FROM v WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q
+"""
+ENERGY_ZSCORE_SQL = """
+WITH v AS (SELECT kwh AS x FROM readings WHERE kwh IS NOT NULL AND NOT isnan(kwh)),
+     s AS (SELECT avg(x) AS mean, stddev_pop(x) AS std FROM v)
+SELECT 'kwh' AS column_name, mean, std,
+       (SELECT count(*) FROM v WHERE std > 0 AND abs(x - mean) / std > 3) AS outliers
+FROM s
+"""
+ENERGY_OUTLIERS_CLIPPED_SQL = """
+WITH v AS (SELECT kwh AS x FROM readings WHERE kwh IS NOT NULL AND NOT isnan(kwh)),
+     q AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v),
+     f AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT r.* REPLACE (CASE WHEN isnan(r.kwh) THEN r.kwh WHEN r.kwh < f.lo THEN f.lo WHEN r.kwh > f.hi THEN f.hi
+                         ELSE r.kwh END AS kwh)
+FROM readings r, f
+"""
+ENERGY_OUTLIERS_TO_MEDIAN_SQL = """
+WITH v AS (SELECT kwh AS x FROM readings WHERE kwh IS NOT NULL AND NOT isnan(kwh)),
+     q AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3, quantile_cont(x, 0.5) AS med FROM v)
+SELECT r.* REPLACE (CASE WHEN NOT isnan(r.kwh) AND (r.kwh < q.q1 - 1.5 * (q.q3 - q.q1)
+                                                 OR r.kwh > q.q3 + 1.5 * (q.q3 - q.q1))
+                         THEN q.med ELSE r.kwh END AS kwh)
+FROM readings r, q
+"""

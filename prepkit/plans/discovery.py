@@ -179,3 +179,15 @@ def declared_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((r["constraint_name"], r["parent_table"], list(r["parent_key"]), r["child_table"],
                      list(r["child_key"]), rel))
     return spark.createDataFrame(rows, DECLARED_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+SOURCE_TABLE_SIZES_SQL = """
+SELECT table_name, rows, CAST(row_number() OVER (ORDER BY rows, table_name) AS INTEGER) AS position
+FROM (SELECT 'tariffs' AS table_name, count(*) AS rows FROM tariffs
+      UNION ALL SELECT 'tariff_bands', count(*) FROM tariff_bands
+      UNION ALL SELECT 'sites', count(*) FROM sites
+      UNION ALL SELECT 'meters', count(*) FROM meters
+      UNION ALL SELECT 'readings', count(*) FROM readings
+      UNION ALL SELECT 'forecasts', count(*) FROM forecasts)
+"""

@@ -80,3 +80,54 @@ def trim_site_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_reading_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.fixed_decimals(read_table(spark, data_dir, "readings"), ["kwh"], 2)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each job returns.
+RENAMED_SITES_SQL = """
+SELECT site_id, site_code, site_name AS city, city AS site_name, postcode, opened, floor_area AS area_m2,
+       has_solar, tariff_code, monthly_budget, contact_email, notes
+FROM sites
+"""
+METER_SERIAL_COPY_SQL = "SELECT *, serial AS serial_copy FROM meters"
+SITES_WITHOUT_CONTACT_SQL = "SELECT * EXCLUDE (notes, contact_email) FROM sites"
+METER_INSTALLED_TEXT_SQL = """
+SELECT meter_id, site_id, serial, meter_kind, strftime(installed, '%Y-%m-%d %H:%M:%S') AS installed,
+       multiplier, firmware
+FROM meters
+"""
+READING_TIME_PARTS_SQL = """
+SELECT *, CAST(year(read_at) AS INTEGER) AS read_at_Year, CAST(month(read_at) AS INTEGER) AS read_at_Month,
+       CAST(day(read_at) AS INTEGER) AS read_at_Day, CAST(hour(read_at) AS INTEGER) AS read_at_Hour,
+       CAST(minute(read_at) AS INTEGER) AS read_at_Minute, CAST(second(read_at) AS INTEGER) AS read_at_Second,
+       CAST(weekofyear(read_at) AS INTEGER) AS read_at_Week, CAST(isodow(read_at) - 1 AS INTEGER) AS read_at_DayOfWeek,
+       CAST(quarter(read_at) AS INTEGER) AS read_at_Quarter, CAST(dayofyear(read_at) AS INTEGER) AS read_at_DayOfYear,
+       (year(read_at) % 4 = 0 AND year(read_at) % 100 <> 0) OR year(read_at) % 400 = 0 AS read_at_IsLeapYear
+FROM readings
+"""
+TARIFF_BAND_START_SQL = """
+SELECT *, TRY_CAST(strftime(valid_from, '%Y-%m-%d') || ' ' || starts_at AS TIMESTAMP) AS valid_from_starts_at
+FROM tariff_bands
+"""
+ENERGY_PER_VOLT_SQL = """
+SELECT *, CASE WHEN voltage = 0 THEN NULL ELSE kwh / voltage END AS kwh_divide_voltage FROM readings
+"""
+SITE_NAME_AND_CITY_SQL = "SELECT *, site_name || ' ' || city AS site_name_concat_city FROM sites"
+SPLIT_POSTCODE_SQL = """
+SELECT *,
+       CASE WHEN strpos(postcode, ' ') > 0 THEN substr(postcode, 1, strpos(postcode, ' ') - 1)
+            ELSE postcode END AS postcode_Part1,
+       CASE WHEN strpos(postcode, ' ') > 0 THEN substr(postcode, strpos(postcode, ' ') + 1) END AS postcode_Part2
+FROM sites
+"""
+SPLIT_MULTIPLIER_SQL = """
+SELECT * EXCLUDE (rn, n), CASE WHEN rn <= n // 2 THEN multiplier END AS multiplier_Part1,
+          CASE WHEN rn > n // 2 THEN multiplier END AS multiplier_Part2
+FROM (SELECT *, row_number() OVER (ORDER BY meter_id) AS rn, count(*) OVER () AS n FROM meters)
+"""
+PREFIXED_SERIAL_SQL = """
+SELECT meter_id, site_id, 'MTR-' || serial AS serial, meter_kind, installed, multiplier, firmware FROM meters
+"""
+CAPITALIZED_CATEGORY_SQL = """
+SELECT * REPLACE (upper(substr(category, 1, 1)) || lower(substr(category, 2)) AS category) FROM inspections
+"""

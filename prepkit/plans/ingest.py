@@ -95,3 +95,12 @@ def scan_tables(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
 
 def scan_tariff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_tables(spark, data_dir, "tariff")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+TARIFF_TABLE_COUNTS_SQL = """
+SELECT 'tariffs' AS table_name, count(*) AS rows FROM tariffs
+UNION ALL SELECT 'tariff_bands', count(*) FROM tariff_bands
+"""
+SITES_WITHOUT_NOTES_SQL = "SELECT * EXCLUDE (notes) FROM sites"
+ALL_READINGS_SQL = "SELECT * FROM readings"

@@ -118,3 +118,37 @@ def model_accuracy(forecasts: DataFrame, readings: DataFrame, meters: DataFrame)
 def forecast_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_accuracy(read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "readings"),
                           read_table(spark, data_dir, "meters"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+LATEST_READINGS_SQL = """
+SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC) = 1
+"""
+DAILY_CONSUMPTION_SQL = """
+WITH latest AS (""" + LATEST_READINGS_SQL + """)
+SELECT meter_id, CAST(read_at AS DATE) AS day, sum(kwh) AS kwh_total, count(reading_id) AS reads
+FROM latest WHERE kwh IS NOT NULL AND NOT isnan(kwh) GROUP BY 1, 2
+"""
+FORECAST_DAYS_SQL = """
+SELECT forecast_id, site_id, meter_kind, model_name, CAST(i - 1 AS INTEGER) AS step,
+       CAST(first_day + CAST(i - 1 AS INTEGER) AS DATE) AS forecast_day, predicted[i] AS predicted_kwh
+FROM (SELECT *, generate_subscripts(predicted, 1) AS i FROM forecasts)
+"""
+MODEL_ACCURACY_SQL = """
+WITH daily AS (""" + DAILY_CONSUMPTION_SQL + """),
+actual AS (
+  SELECT m.site_id, m.meter_kind, d.day, sum(d.kwh_total) AS y
+  FROM daily d JOIN meters m ON d.meter_id = m.meter_id WHERE m.site_id IS NOT NULL GROUP BY 1, 2, 3),
+preds AS (
+  SELECT model_name, site_id, meter_kind, CAST(first_day + CAST(i - 1 AS INTEGER) AS DATE) AS day,
+         predicted[i] AS p
+  FROM (SELECT *, generate_subscripts(predicted, 1) AS i FROM forecasts)),
+pairs AS (SELECT p.model_name, a.y, p.p FROM preds p JOIN actual a USING (site_id, meter_kind, day)
+          WHERE p.p IS NOT NULL)
+SELECT model_name, count(*) AS pairs,
+       least(greatest(avg(CASE WHEN y <> 0 THEN abs((y - p) / y) END), 0), 1) AS mape,
+       avg(CASE WHEN y <> 0 THEN abs(y - p) / ((abs(y) + abs(p)) / 2) END) AS smape,
+       sum(CASE WHEN y <> 0 THEN abs(y - p) END) / sum(CASE WHEN y <> 0 THEN abs(y) END) AS wmape,
+       sqrt(avg((y - p) * (y - p))) AS rmse
+FROM pairs GROUP BY model_name
+"""

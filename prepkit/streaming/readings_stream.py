@@ -158,3 +158,13 @@ def stream_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_folder(daily_contribution_deltas(read_stream(spark, table_path(data_dir, "readings"))),
                   output, checkpoint)
     return daily_totals(spark.read.parquet(output))
+
+
+# Reference SQL (DuckDB dialect) for what the streams converge to.
+DISTINCT_READINGS_SQL = "SELECT DISTINCT * FROM readings"
+STREAM_DAILY_CONSUMPTION_SQL = """
+WITH latest AS (SELECT * FROM readings
+                QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC) = 1)
+SELECT meter_id, CAST(read_at AS DATE) AS day, sum(kwh) AS kwh_total, count(reading_id) AS reads
+FROM latest WHERE kwh IS NOT NULL AND NOT isnan(kwh) GROUP BY 1, 2
+"""
