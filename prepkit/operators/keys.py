@@ -204,13 +204,21 @@ def composite_keys(profile: KeyProfile, max_columns: int = 2,
                     combos.append(combo)
         if not combos:
             continue
+        # Native-typed slots (integers as bigint, text through its compact
+        # form) keep the shuffle narrow and avoid formatting numbers as text.
         entries = []
         for i, combo in enumerate(combos):
-            parts = [col(s.column).cast("string") for s in combo]
-            entries.append(F.struct(F.lit(i).alias("combo"),
-                                    F.array(*[_string_repr(p) for p in parts]).alias("vals")))
+            slots = [F.lit(i).alias("combo")]
+            for j in range(max_columns):
+                s_ = combo[j] if j < len(combo) else None
+                is_int = s_ is not None and s_.type_name in INTEGER_TYPES
+                slots.append((col(s_.column).cast("bigint") if is_int else F.lit(None).cast("bigint")).alias(f"i{j}"))
+                slots.append((_string_repr(col(s_.column)) if (s_ is not None and not is_int)
+                              else F.lit(None).cast("string")).alias(f"s{j}"))
+            entries.append(F.struct(*slots))
+        value_cols = [c for j in range(max_columns) for c in (f"i{j}", f"s{j}")]
         repeats = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-                   .groupBy("combo", "vals").agg(F.count(F.lit(1)).alias("cnt"))
+                   .groupBy("combo", *value_cols).agg(F.count(F.lit(1)).alias("cnt"))
                    .groupBy("combo").agg(F.max("cnt").alias("max_repeat"))
                    .collect())
         unique = {r["combo"] for r in repeats if r["max_repeat"] == 1}
@@ -399,6 +407,8 @@ def discover(tables: Mapping[str, DataFrame], max_columns: int = 2,
     kept = [r for r in refs if r.parent.table in final
             and final[r.parent.table][0].columns == r.parent.columns]
     edges = [(r, relation_type(profile, r.child_table, r.child_columns)) for r in kept]
+    # Every decision is taken; release the cached value counts.
+    profile.counts.unpersist()
     return Discovery(profile, single, composite, refs, counted, final, edges)
 
 
