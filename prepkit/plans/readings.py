@@ -83,7 +83,14 @@ def readings_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated readings table (a rerun writes a new version over it)."""
     store = TableStore(spark, work_dir(spark, "curated"))
-    return store.save("readings", curated_readings(read_table(spark, data_dir, "readings")))
+    # Fitting the fences reads the latest-version table several times, so it
+    # is persisted once instead of repeating its shuffle on every pass.
+    conformed = conform_readings(latest_versions(read_table(spark, data_dir, "readings"))).persist()
+    try:
+        out, _ = outliers.handle_outliers(conformed, "IQR", "remove", columns=["kwh"])
+        return store.save("readings", out)
+    finally:
+        conformed.unpersist()
 
 
 def merge_readings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
