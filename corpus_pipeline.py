@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     weights = quality.fit_quality(docs, table(spark, sf_dir, "labels"))
-    return quality.good_documents(docs, weights, F.col("source"), F.col("lang"))
+    return quality.good_documents(docs, quality.text_quality(F.col("text"), weights), F.col("source"), F.col("lang"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -84,11 +84,11 @@ def site_posteriors(judged: DataFrame) -> DataFrame:
     of each prior comes from how much the sites of that level really differ:
     the less they do, the more a site is drawn to its parent.
     """
-    paths = judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("own").alias("good"))
+    paths = written(judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("own").alias("good")), "sites")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     total = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_good").alias("good")).first()
     prior = (total["good"] + 0.5) / (total["n"] + 1) if total["n"] else 0.5
-    both = paths.join(hosts, paths["host"].eqNullSafe(hosts["host"])).drop(hosts["host"])
+    both = paths.join(hosts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of"))).drop("of")
     strength = {}
     for level, frame, n, good, parent in (
             ("host", hosts, F.col("host_n"), F.col("host_good"), F.lit(prior)),
@@ -107,10 +107,9 @@ def _log_odds(share: Column) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
-def _judged(documents: DataFrame, weights: np.ndarray | None, host: Column, path: Column, text: str) -> DataFrame:
+def _judged(documents: DataFrame, own: Column, host: Column, path: Column) -> DataFrame:
     """Every row as the struct ``row``, with its verdict as the struct ``quality``."""
-    rows = documents.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"),
-                            text_quality(F.col(text), weights).alias("own"))
+    rows = documents.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"), own.alias("own"))
     sites = written(site_posteriors(rows.select("host", "path", "own")), "site-quality")
     sites = sites.select(F.col("host").alias("site_host"), F.col("path").alias("site_path"),
                          F.struct(F.col("host_good").alias("host"), F.col("path_good").alias("path"), "prior").alias("site"))
@@ -121,8 +120,7 @@ def _judged(documents: DataFrame, weights: np.ndarray | None, host: Column, path
                                          (score >= 0.5).alias("keep")).alias("quality"))
 
 
-def score_quality(documents: DataFrame, weights: np.ndarray | None, host: Column, path: Column,
-                  text: str = "text") -> DataFrame:
+def score_quality(documents: DataFrame, own: Column, host: Column, path: Column) -> DataFrame:
     """Add the struct ``quality`` (``own``, ``host``, ``path``, ``score``, ``keep``) to every row.
 
     ``own`` is the text's probability of being good, ``host`` and ``path`` the
@@ -131,19 +129,19 @@ def score_quality(documents: DataFrame, weights: np.ndarray | None, host: Column
     own. A column named ``quality`` is replaced.
     """
     others = [F.col("row")[c].alias(c) for c in documents.columns if c != "quality"]
-    return _judged(documents, weights, host, path, text).select(*others, "quality")
+    return _judged(documents, own, host, path).select(*others, "quality")
 
 
-def good_documents(documents: DataFrame, weights: np.ndarray | None, host: Column, path: Column,
-                   text: str = "text") -> DataFrame:
+def good_documents(documents: DataFrame, own: Column, host: Column, path: Column) -> DataFrame:
     """The rows of ``documents`` whose score reaches 0.5, unchanged."""
-    return _judged(documents, weights, host, path, text).filter("quality.keep").select("row.*")
+    return _judged(documents, own, host, path).filter("quality.keep").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document; its source is the host, its language there the path."""
     documents = table(spark, data_dir, "documents")
     weights = fit_quality(documents, table(spark, data_dir, "labels"))
-    scored = score_quality(documents.select("doc_id", "text", "source", "lang"), weights, F.col("source"), F.col("lang"))
-    return scored.select("doc_id", "source", "lang", "quality.own", F.col("quality.host").alias("source_quality"),
-                         F.col("quality.path").alias("path_quality"), "quality.score", "quality.keep")
+    own = written(documents.select("doc_id", "source", "lang", text_quality(F.col("text"), weights).alias("own")), "text-quality")
+    return score_quality(own, F.col("own"), F.col("source"), F.col("lang")).select(
+        "doc_id", "source", "lang", "own", F.col("quality.host").alias("source_quality"),
+        F.col("quality.path").alias("path_quality"), "quality.score", "quality.keep")
