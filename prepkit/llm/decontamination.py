@@ -37,7 +37,7 @@ def question_words(text: Column) -> Column:
     Marks for thousands and decimals are left out of numbers.
     """
     joined = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{N})[.,](?=\p{N})", "$1")
-    names = F.regexp_replace(joined, r"([\p{Ll}\p{N},;] )(?=\p{Lu})", f"$1{NAME}")
+    names = F.regexp_replace(joined, r"([\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", f"$1{NAME}")
     units = F.regexp_replace(F.lower(names), rf"(\p{{N}} ?)(?=(?:{UNITS})\b)", f"$1 {UNIT}")
     return F.array_remove(F.split(units, rf"[^\p{{L}}\p{{N}}{NAME}{UNIT}]+"), "")
 
