@@ -7,7 +7,9 @@ p-values are computed on the executors next to the statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _ERF = "org.apache.commons.math3.special.Erf"
@@ -45,24 +47,18 @@ def pearson_pvalue(r: Column, m: Column) -> Column:
         _call(_BETA, "regularizedBeta", x, (m - 2) / 2.0, F.lit(0.5)))
 
 
-def kolmogorov_pvalue(d: float, n: int) -> float:
-    """Two-sided one-sample Kolmogorov-Smirnov p-value, asymptotic series.
+def kolmogorov_pvalue(d: float, n: int) -> float | None:
+    """Two-sided one-sample Kolmogorov-Smirnov p-value for a large sample.
 
-    Used above 5,000 values, where the asymptotic distribution with
-    Stephens' small-sample correction is accurate well beyond 1e-6.
+    Commons Math's expansion by Pelz and Good takes samples up to 2^31 - 1;
+    beyond that, only the product of ``d`` and the root of ``n`` matters.
     """
-    import math
-
     if n <= 0 or d is None:
         return None
-    sqn = math.sqrt(n)
-    lam = (sqn + 0.12 + 0.11 / sqn) * d
-    if lam < 0.2:
-        return 1.0
-    total = 0.0
-    for k in range(1, 200):
-        term = 2.0 * (-1) ** (k - 1) * math.exp(-2.0 * k * k * lam * lam)
-        total += term
-        if abs(term) < 1e-18:
-            break
-    return min(1.0, max(0.0, total))
+    bound = 2 * math.exp(-2 * n * float(d) ** 2)
+    if bound < 1e-12:  # the p-value is no larger, and the expansion does not converge here
+        return bound
+    size = min(n, 2 ** 31 - 1)
+    math3 = SparkSession.active().sparkContext._jvm.org.apache.commons.math3
+    below = math3.stat.inference.KolmogorovSmirnovTest().pelzGood(float(d) * (n / size) ** 0.5, size)
+    return min(1.0, max(0.0, 1 - below))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from prepkit.functions import distributions as D
 from prepkit.functions.names import col, is_atomic, is_floating, is_numeric
 from prepkit.operators import ordered
-from prepkit.operators.profile import frequency_summary, frequency_table
+from prepkit.operators.profile import frequency_summary, frequency_table, smallest_values
 
 MISSING_TEXT = "missing_value"
 
@@ -72,12 +72,14 @@ def distribution_stats(df: DataFrame) -> DataFrame:
     fields = [f for f in df.schema.fields if is_atomic(f.dataType)]
     s = frequency_summary(frequency_table(df))
     aggs = []
+    values = {f.name: numeric_value(col(f.name), f.dataType) for f in fields if is_numeric_role(f.dataType)}
+    low = smallest_values(df, values)
     for i, f in enumerate(fields):
         if is_numeric_role(f.dataType):
-            x = numeric_value(col(f.name), f.dataType)
+            x = values[f.name] - low[f.name]
             aggs += [F.count(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"sd{i}"),
                      F.skewness(x).alias(f"sk{i}"), F.kurtosis(x).alias(f"ku{i}"),
-                     F.count_if(x == 0).alias(f"z{i}")]
+                     F.count_if(values[f.name] == 0).alias(f"z{i}")]
     wide = df.agg(*aggs) if aggs else None
     rows = []
     for i, f in enumerate(fields):
@@ -246,7 +248,9 @@ def anova_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], min_rows: int =
            .select("categorical_column", "numeric_column", "n",
                    (F.col("groups") - 1).cast("bigint").alias("df_between"),
                    (F.col("n") - F.col("groups")).cast("bigint").alias("df_within"), "ssb", "ssw"))
-    f = F.try_divide(F.col("ssb") / F.col("df_between"), F.col("ssw") / F.col("df_within"))
+    # Groups without any spread inside them differ beyond all doubt; 0 / 0 stays undefined.
+    f = F.when((F.col("ssw") == 0) & (F.col("ssb") > 0), float("inf")).otherwise(
+        F.try_divide(F.col("ssb") / F.col("df_between"), F.col("ssw") / F.col("df_within")))
     return res.select("categorical_column", "numeric_column", "n", f.alias("f_statistic"), "df_between",
                       "df_within",
                       D.f_sf(f, F.col("df_between").cast("double"), F.col("df_within").cast("double"))

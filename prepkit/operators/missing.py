@@ -153,6 +153,19 @@ def fill_missing(df: DataFrame, order_by: str | None = None, numeric_strategy: s
               [f for f in fields if is_temporal(f.dataType)])
     fills: dict[str, object] = {}
     directional: dict[str, list[str]] = {"ffill": [], "bfill": []}
+
+    def filled(rows: DataFrame) -> DataFrame:
+        """Apply all fills decided so far."""
+        rows = _apply_fills(rows, fills)
+        fills.clear()
+        for how, cols in directional.items():
+            if cols:
+                if order_by is None:
+                    raise ValueError("directional fill needs order_by")
+                rows = ordered.directional_fill(rows, cols, order_by, backward=(how == "bfill"))
+                directional[how] = []
+        return rows
+
     for group in groups:
         for f in group:
             c = f.name
@@ -171,9 +184,7 @@ def fill_missing(df: DataFrame, order_by: str | None = None, numeric_strategy: s
             if strategy in ("ffill", "bfill"):
                 directional[strategy].append(c)
             elif strategy == "remove":
-                out = _apply_fills(out, fills)
-                fills = {}
-                out = drop_missing_rows(out, [c])
+                out = drop_missing_rows(filled(out), [c])
             elif strategy == "mean":
                 fills[c] = mean_value(out, c)
             elif strategy == "median":
@@ -184,12 +195,7 @@ def fill_missing(df: DataFrame, order_by: str | None = None, numeric_strategy: s
                 fills[c] = 0
             elif strategy == "default":
                 fills[c] = default_date
-    out = _apply_fills(out, fills)
-    for how, cols in directional.items():
-        if cols:
-            if order_by is None:
-                raise ValueError("directional fill needs order_by")
-            out = ordered.directional_fill(out, cols, order_by, backward=(how == "bfill"))
+    out = filled(out)
     for c in df.columns:
         report.setdefault(c, (c, n - non_null[c], "none" if n == non_null[c] else "skipped"))
     return out, [report[c] for c in df.columns]

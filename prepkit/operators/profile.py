@@ -9,7 +9,7 @@ handful of numbers per column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +158,8 @@ def profile_text(df: DataFrame) -> DataFrame:
     """
     fields = [f for f in df.schema.fields if is_atomic(f.dataType)]
     aggs = []
+    low = smallest_values(df, {f.name: moment_columns(col(f.name), f.dataType) for f in fields
+                               if is_numeric(f.dataType) or isinstance(f.dataType, T.BooleanType)})
     for i, f in enumerate(fields):
         c = col(f.name)
         aggs.append(F.count(c).alias(f"n{i}"))
@@ -180,6 +182,19 @@ def moment_columns(c: Column, dtype: T.DataType) -> Column:
     return F.when(F.isnan(c.cast("double")), F.lit(None)).otherwise(c.cast("double"))
 
 
+def smallest_values(df: DataFrame, values: Mapping[str, Column]) -> dict[str, float]:
+    """The smallest value of each expression, 0 where there is none.
+
+    Moments of values less their minimum keep their precision when all values
+    are large, as ids are.
+    """
+    if not values:
+        return {}
+    row = df.agg(*[F.min(v).alias(f"v{i}") for i, v in enumerate(values.values())]).first()
+    return {c: low if (low := row[f"v{i}"]) is not None and abs(low) < float("inf") else 0.0
+            for i, c in enumerate(values)}
+
+
 def profile_moments(df: DataFrame) -> DataFrame:
     """mean, sample std, population skew and excess kurtosis of numeric columns.
 
@@ -188,12 +203,14 @@ def profile_moments(df: DataFrame) -> DataFrame:
     """
     fields = [f for f in df.schema.fields if is_atomic(f.dataType)]
     aggs = []
+    low = smallest_values(df, {f.name: moment_columns(col(f.name), f.dataType) for f in fields
+                               if is_numeric(f.dataType) or isinstance(f.dataType, T.BooleanType)})
     for i, f in enumerate(fields):
         c = col(f.name)
         aggs.append(F.count(c).alias(f"n{i}"))
         if is_numeric(f.dataType) or isinstance(f.dataType, T.BooleanType):
-            x = moment_columns(c, f.dataType)
-            aggs += [F.count(x).alias(f"m{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
+            x = moment_columns(c, f.dataType) - low[f.name]
+            aggs += [F.count(x).alias(f"m{i}"), (F.avg(x) + low[f.name]).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
                      F.skewness(x).alias(f"skew{i}"), F.kurtosis(x).alias(f"kurt{i}")]
         else:
             aggs += [F.lit(0).alias(f"m{i}")] + [F.lit(0.0).alias(f"{k}{i}") for k in ("mean", "std", "skew", "kurt")]

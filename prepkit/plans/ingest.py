@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.session import work_dir
+from prepkit.session import job_dir, work_dir
 from prepkit.sources import ingest as I
 from prepkit.sources.store import TableStore
 from prepkit.sources.tables import read_table, read_tables
@@ -15,7 +15,7 @@ DELIVERED_SOURCE_TABLES = ("tariffs", "tariff_bands", "sites", "meters", "readin
 
 def import_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every uploaded CSV file into its own stored table; report records per file."""
-    store = TableStore(spark, work_dir(spark, "uploads"))
+    store = TableStore(spark, job_dir(spark, "uploads", data_dir))
     return I.import_csv_lines(store, read_table(spark, data_dir, "upload_lines"))
 
 
@@ -30,7 +30,7 @@ def ingest_source_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, conform, and store raw and working copies of every delivered source table."""
     catalog, present = _catalog_tables(spark, data_dir)
     declared = I.declared_columns(catalog, present)
-    store = TableStore(spark, work_dir(spark, "source-db"))
+    store = TableStore(spark, job_dir(spark, "source-db", data_dir))
     rows = I.ingest_tables(store, read_tables(spark, data_dir, present), declared)
     return spark.createDataFrame(rows, "table_name string, rows bigint, columns int")
 
@@ -54,14 +54,18 @@ def readings_with_declared_types(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def append_readings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all readings as one batch to a stored table created on first use."""
+    """Append all readings as one batch to a new stored table.
+
+    Each run starts a store of its own, since appending the batch again would
+    double every row.
+    """
     store = TableStore(spark, work_dir(spark, "append"))
     return store.append("readings_store", read_table(spark, data_dir, "readings"))
 
 
 def save_sites_without_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sites as its working copy, then replace it, schema included, without notes."""
-    store = TableStore(spark, work_dir(spark, "working"))
+    store = TableStore(spark, job_dir(spark, "working", data_dir))
     sites = read_table(spark, data_dir, "sites")
     store.save("sites", sites)
     current = store.read("sites")

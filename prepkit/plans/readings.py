@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.names import col
 from prepkit.operators import forecast, outliers
-from prepkit.session import work_dir
+from prepkit.session import job_dir
 from prepkit.sources.store import TableStore
 from prepkit.sources.tables import read_table
 
@@ -45,12 +45,27 @@ def conform_readings(readings: DataFrame) -> DataFrame:
 
 def daily_consumption(readings: DataFrame) -> DataFrame:
     """Energy per meter and calendar day of ``read_at`` from the latest versions."""
-    latest = latest_versions(readings)
+    latest = latest_versions(readings.select("reading_id", "received_at", "meter_id", "read_at", "kwh"))
     valid = latest.where(F.col("kwh").isNotNull() & ~F.isnan(F.col("kwh")))
     return (valid.groupBy("meter_id", F.to_date("read_at").alias("day"))
             .agg(F.sum("kwh").alias("kwh_total"), F.count("reading_id").alias("reads")))
 
 
+def late_arrivals(readings: DataFrame, hours: int = 24) -> DataFrame:
+    """Per meter, how many reads first arrived more than ``hours`` after they were taken, and how late.
+
+    A read counts once, by its earliest row; corrections and re-deliveries do not.
+    """
+    reads = (readings.select("reading_id", "received_at", "meter_id", "read_at").groupBy("reading_id")
+             .agg(F.min_by(F.struct("meter_id", "read_at"), "received_at").alias("read"),
+                  F.min("received_at").alias("received_at")))
+    delay = F.timestamp_diff("MICROSECOND", F.col("read.read_at"), F.col("received_at")) / 3.6e9
+    late = F.when(delay > hours, delay)
+    return (reads.groupBy("read.meter_id")
+            .agg(F.count("*").alias("reads"), F.count(late).alias("late_reads"), F.avg(late).alias("mean_late_hours"),
+                 F.max(late).alias("max_late_hours")))
+
+
 def curated_readings(readings: DataFrame) -> DataFrame:
     """Latest version per reading, normalised status, NaN as null, energy outliers removed."""
     conformed = conform_readings(latest_versions(readings))
@@ -82,7 +97,7 @@ def readings_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated readings table (a rerun writes a new version over it)."""
-    store = TableStore(spark, work_dir(spark, "curated"))
+    store = TableStore(spark, job_dir(spark, "curated", data_dir))
     # Fitting the fences reads the latest-version table several times, so it
     # is persisted once instead of repeating its shuffle on every pass.
     conformed = conform_readings(latest_versions(read_table(spark, data_dir, "readings"))).persist()
@@ -95,10 +110,14 @@ def build_curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_readings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the whole readings feed into a curated latest-version table."""
-    store = TableStore(spark, work_dir(spark, "latest"))
+    store = TableStore(spark, job_dir(spark, "latest", data_dir))
     return upsert_latest(store, "readings_latest", read_table(spark, data_dir, "readings"))
 
 
+def readings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrivals(read_table(spark, data_dir, "readings"))
+
+
 def forecast_days(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = read_table(spark, data_dir, "forecasts")
     return forecast.explode_forecast(forecasts, ["forecast_id", "site_id", "meter_kind", "model_name"],
@@ -131,6 +150,13 @@ def forecast_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_READINGS_SQL = """
 SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC) = 1
 """
+LATE_ARRIVALS_SQL = """
+WITH reads AS (SELECT *, date_diff('microsecond', read_at, received_at) / 3.6e9 AS delay FROM readings
+               QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at) = 1)
+SELECT meter_id, count(*) AS reads, count(*) FILTER (delay > 24) AS late_reads,
+       avg(delay) FILTER (delay > 24) AS mean_late_hours, max(delay) FILTER (delay > 24) AS max_late_hours
+FROM reads GROUP BY meter_id
+"""
 DAILY_CONSUMPTION_SQL = """
 WITH latest AS (""" + LATEST_READINGS_SQL + """)
 SELECT meter_id, CAST(read_at AS DATE) AS day, sum(kwh) AS kwh_total, count(reading_id) AS reads

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from prepkit.operators import columns as C
 from prepkit.operators import dedup, missing, outliers
-from prepkit.session import work_dir
+from prepkit.session import job_dir
 from prepkit.sources.store import TableStore
 from prepkit.sources.tables import read_table
 
@@ -128,13 +128,13 @@ def apply_recipe(store: TableStore, df: DataFrame, steps, table_name: str) -> tu
 
 def inspections_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved inspections recipe and store the result as the working table."""
-    store = TableStore(spark, work_dir(spark, "recipes"))
+    store = TableStore(spark, job_dir(spark, "recipes", data_dir))
     saved, _ = apply_recipe(store, read_table(spark, data_dir, "inspections"), INSPECTION_RECIPE, "inspections")
     return saved
 
 
 def inspections_recipe_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit rows appended by running the inspections recipe."""
-    store = TableStore(spark, work_dir(spark, "recipes"))
-    apply_recipe(store, read_table(spark, data_dir, "inspections"), INSPECTION_RECIPE, "inspections")
-    return store.read("applied_steps")
+    """Run the inspections recipe; return the audit rows that this run added to the stored ones."""
+    store = TableStore(spark, job_dir(spark, "recipes", data_dir))
+    _, audit = apply_recipe(store, read_table(spark, data_dir, "inspections"), INSPECTION_RECIPE, "inspections")
+    return audit

@@ -96,11 +96,18 @@ def bounded_sample(df: DataFrame, sample_size: int = 30_000, seed: int = 42) ->
     """A repeatable uniform sample of exactly min(n, sample_size) rows.
 
     Rows are ranked by a seeded hash of their content (ties by content), and
-    the smallest ``sample_size`` are kept: a top-k in which every task keeps
-    at most k rows, independent of partitioning.
+    the smallest ``sample_size`` are kept. Only rows with a hash just small
+    enough for that many are ranked; should repeated rows leave too few of
+    them, all are.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
     key = F.xxhash64(F.lit(seed), *cols)
+    n = df.count()
+    share = (sample_size + 10 * sample_size ** 0.5 + 10) / max(n, 1)
+    if share < 1:
+        small = df.where(key <= F.lit(int(share * 2 ** 64) - 2 ** 63))
+        if small.count() >= sample_size:
+            df = small
     return df.orderBy(key, *cols).limit(sample_size)
 
 

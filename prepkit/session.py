@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,14 +38,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach. Only
-    when it is unset (a laptop or a test) does the library create a folder
-    of its own and register it as the checkpoint folder.
+    when it is unset and the session is local (a laptop or a test) does the
+    library create a folder of its own and register it as the checkpoint
+    folder; on a cluster a missing setting is an error, since executors would
+    write to their own disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="prepkit-checkpoints-")
     sc.setCheckpointDir(configured)
@@ -67,3 +73,14 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder that keeps a job's tables and checkpoints for one input folder.
+
+    It is the same in every run and session that names the same shared folder,
+    so a rerun overwrites, merges or resumes what the last one left there.
+    """
+    base = (spark.conf.get("spark.prepkit.workDir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or checkpoint_dir(spark))
+    return f"{base.rstrip('/')}/prepkit/{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"

@@ -181,11 +181,13 @@ def parse_csv_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     return parsed.select(*out)
 
 
-def _inferred_type(all_int: bool, all_num: bool, all_bool: bool, non_null: int) -> str:
+def _inferred_type(all_int: bool, all_long: bool, all_num: bool, all_bool: bool, non_null: int) -> str:
     if non_null == 0:
         return "string"
-    if all_int:
+    if all_long:
         return "bigint"
+    if all_int:
+        return "decimal(38,0)"
     if all_num:
         return "double"
     if all_bool:
@@ -196,7 +198,8 @@ def _inferred_type(all_int: bool, all_num: bool, all_bool: bool, non_null: int)
 def import_csv_lines(store: TableStore, upload_lines: DataFrame) -> DataFrame:
     """One typed table per uploaded file; returns (table_name, rows) per file.
 
-    Types per file and column: bigint when every value is an integer,
+    Types per file and column: bigint when every value is an integer (a
+    38-digit decimal when some need more than 64 bits),
     double when every value is a decimal number, boolean for True/False
     words, else string. A table that already exists is left unchanged.
     """
@@ -213,7 +216,10 @@ def import_csv_lines(store: TableStore, upload_lines: DataFrame) -> DataFrame:
             v = F.col(f"`{name}`")
             t = P.strip_text(v)
             aggs += [F.count(v).alias(f"n{i}"),
-                     F.bool_and(F.when(v.isNotNull(), t.rlike(INTEGER_TEXT))).alias(f"i{i}"),
+                     F.bool_and(F.when(v.isNotNull(), t.rlike(INTEGER_TEXT) & t.try_cast("decimal(38,0)").isNotNull())
+                                ).alias(f"i{i}"),
+                     F.bool_and(F.when(v.isNotNull(), t.rlike(INTEGER_TEXT) & t.try_cast("bigint").isNotNull())
+                                ).alias(f"l{i}"),
                      F.bool_and(F.when(v.isNotNull(), t.rlike(P.DECIMAL_PATTERN))).alias(f"d{i}"),
                      F.bool_and(F.when(v.isNotNull(), v.isin(*BOOLEAN_TEXT))).alias(f"b{i}")]
         decisions = parsed.groupBy("file_name").agg(*aggs).collect()
@@ -223,10 +229,10 @@ def import_csv_lines(store: TableStore, upload_lines: DataFrame) -> DataFrame:
                 continue
             exprs = []
             for i, h in enumerate(header):
-                kind = _inferred_type(bool(d[f"i{i}"]), bool(d[f"d{i}"]), bool(d[f"b{i}"]), d[f"n{i}"])
+                kind = _inferred_type(bool(d[f"i{i}"]), bool(d[f"l{i}"]), bool(d[f"d{i}"]), bool(d[f"b{i}"]), d[f"n{i}"])
                 v = F.col(f"`{h}`")
-                if kind == "bigint":
-                    e = P.strip_text(v).try_cast("bigint")
+                if kind in ("bigint", "decimal(38,0)"):
+                    e = P.strip_text(v).try_cast(kind)
                 elif kind == "double":
                     e = P.parse_decimal(v)
                 elif kind == "boolean":

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from prepkit.functions.names import col
 from prepkit.operators import outliers
 from prepkit.plans.readings import conform_readings
-from prepkit.session import work_dir
+from prepkit.session import job_dir
 from prepkit.sources.tables import table_path
 
 
@@ -124,21 +124,21 @@ def daily_totals(deltas: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_dir(spark, f"streams/{name}")
+def _paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    base = job_dir(spark, f"streams/{name}", data_dir)
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct delivered rows of the readings feed, each passed on once."""
-    output, checkpoint = _paths(spark, "readings-dedup")
+    output, checkpoint = _paths(spark, "readings-dedup", data_dir)
     run_to_folder(deduplicate(read_stream(spark, table_path(data_dir, "readings"))), output, checkpoint)
     return spark.read.parquet(output)
 
 
 def stream_conformed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with normalised status and NaN energy as null, every row once."""
-    output, checkpoint = _paths(spark, "readings-conform")
+    output, checkpoint = _paths(spark, "readings-conform", data_dir)
     run_to_folder(conform_readings(read_stream(spark, table_path(data_dir, "readings"))), output, checkpoint)
     return spark.read.parquet(output)
 
@@ -147,14 +147,14 @@ def stream_flagged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings flagged against energy fences fitted once on the stored table."""
     path = table_path(data_dir, "readings")
     fit = outliers.fit_iqr(spark.read.parquet(path), "kwh")
-    output, checkpoint = _paths(spark, "readings-flag")
+    output, checkpoint = _paths(spark, "readings-flag", data_dir)
     run_to_folder(flag_outliers(read_stream(spark, path), fit), output, checkpoint)
     return spark.read.parquet(output)
 
 
 def stream_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy per meter maintained from the readings stream."""
-    output, checkpoint = _paths(spark, "readings-daily")
+    output, checkpoint = _paths(spark, "readings-daily", data_dir)
     run_to_folder(daily_contribution_deltas(read_stream(spark, table_path(data_dir, "readings"))),
                   output, checkpoint)
     return daily_totals(spark.read.parquet(output))

@@ -44,6 +44,7 @@ CASES = [
     (RE.readings_daily_consumption, RE.DAILY_CONSUMPTION_SQL),
     (RE.merge_readings_feed, RE.LATEST_READINGS_SQL),
     (RE.forecast_days, RE.FORECAST_DAYS_SQL),
+    (RE.readings_late_arrivals, RE.LATE_ARRIVALS_SQL),
     (RE.forecast_model_accuracy, RE.MODEL_ACCURACY_SQL),
     (IN.scan_tariff_tables, IN.TARIFF_TABLE_COUNTS_SQL),
     (IN.save_sites_without_notes, IN.SITES_WITHOUT_NOTES_SQL),
