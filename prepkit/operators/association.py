@@ -133,7 +133,7 @@ def encode_columns(df: DataFrame) -> DataFrame:
                           for f in keep])
     for f in texts:
         distinct = staged.select(col(f.name).alias("v")).distinct().withColumn("cnt", F.lit(1))
-        ranks = ordered.cumulative_counts(distinct, "v", bucket_key=ordered.text_sort_key(F.col("v")))
+        ranks = ordered.cumulative_counts(distinct, "v")
         codes = ranks.select(F.col("v").alias(f"_v_{f.name}"), F.col("cum_before").cast("int").alias(f"_c_{f.name}"))
         staged = (staged.join(codes, col(f.name) == F.col(f"_v_{f.name}"), "left")
                   .withColumn(f.name, F.col(f"_c_{f.name}")).drop(f"_v_{f.name}", f"_c_{f.name}"))

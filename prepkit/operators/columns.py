@@ -108,6 +108,14 @@ def cast_boolean(df: DataFrame, column: str) -> DataFrame:
     return _replace(df, column, expr.cast("boolean"))
 
 
+def words_to_boolean(df: DataFrame, column: str, true: Sequence[str] = ("True", "1"),
+                     false: Sequence[str] = ("False", "0")) -> DataFrame:
+    """True and false for the listed words, compared exactly; null for anything else."""
+    require_columns(df, [column])
+    text = col(column).cast("string")
+    return _replace(df, column, F.when(text.isin(*true), True).when(text.isin(*false), False))
+
+
 def cast_string(df: DataFrame, column: str) -> DataFrame:
     """To text; timestamps are written yyyy-MM-dd HH:mm:ss."""
     require_columns(df, [column])

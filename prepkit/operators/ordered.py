@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prepkit.functions.names import is_string
+
 # Relative rank error of the bracketing sketch.
 SKETCH_ACCURACY = 20_000
 # Most values ever gathered into one aggregate buffer to resolve a rank.
@@ -147,8 +149,16 @@ def exact_quantiles(df: DataFrame, column: Column | str, probs: Sequence[float])
 
 
 def _bucket_bounds(df: DataFrame, key: str, buckets: int) -> list:
+    """Values that cut ``key`` into ranges of about equal size.
+
+    Text has no quantile sketch: its bounds are every 20th of the few values with the smallest hashes.
+    """
     if buckets <= 1:
         return []
+    if is_string(df.schema[key].dataType):
+        drawn = df.select(F.col(key).alias("v")).dropna().orderBy(F.xxhash64("v"), "v").limit(20 * buckets)
+        places = drawn.select("v", F.row_number().over(Window.orderBy("v")).alias("at"))
+        return sorted({r["v"] for r in places.where("at % 20 = 0").collect()})
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(key), probs, 10_000).alias("b")).collect()[0]["b"]
     return sorted(set(b for b in (bounds or []) if b is not None))
@@ -211,29 +221,14 @@ def first_rows_flag(df: DataFrame, order_by: str, k: int) -> Column:
     return F.col(order_by) <= F.lit(kth)
 
 
-def text_sort_key(c: Column) -> Column:
-    """A bigint that orders like the first 7 UTF-8 bytes of a string.
-
-    Byte order of UTF-8 is code-point order, so range buckets cut on this
-    key keep whole strings in global order; equal prefixes share a bucket.
-    """
-    head = F.substring(F.encode(c, "UTF-8"), 1, 7)
-    return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("bigint")
-
-
-def cumulative_counts(counts: DataFrame, key: str, cnt: str = "cnt", buckets: int | None = None,
-                      bucket_key: Column | None = None) -> DataFrame:
+def cumulative_counts(counts: DataFrame, key: str, cnt: str = "cnt", buckets: int | None = None) -> DataFrame:
     """Add ``cum_before`` and ``cum_incl``: running totals of ``cnt`` along ``key``.
 
     ``counts`` has one row per distinct key. Each range bucket sums its own
     rows with a window; the bucket totals, one row per bucket, are summed
-    across buckets and broadcast back. ``bucket_key`` must order like
-    ``key`` (for text, :func:`text_sort_key`).
+    across buckets and broadcast back.
     """
-    if bucket_key is not None:
-        b = with_bucket(counts.withColumn("_bkey", bucket_key), "_bkey", buckets).drop("_bkey")
-    else:
-        b = with_bucket(counts, key, buckets)
+    b = with_bucket(counts, key, buckets)
     w = (Window.partitionBy("_bucket").orderBy(F.col(key))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = b.withColumn("_in", F.sum(F.col(cnt)).over(w))

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 from prepkit.functions.names import nan_to_null
 from prepkit.operators import dedup, inference, missing, outliers
+from prepkit.session import job_dir
+from prepkit.sources.store import TableStore
 from prepkit.sources.tables import read_table
 
 # ------------------------------------------------------------ type inference
@@ -60,18 +62,21 @@ def inspection_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inspection_data_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role and storage type per inspections column; the converted table is
-    available from :func:`prepkit.operators.inference.detect_data_types`."""
-    rows = [(s.column_name, s.role, s.data_type) for s in _inspections_summary(spark, data_dir)]
-    return spark.createDataFrame(rows, "column_name string, role string, data_type string")
+    """Role and storage type per inspections column; the converted table is stored."""
+    converted, summary = inference.detect_data_types(read_table(spark, data_dir, "inspections"))
+    TableStore(spark, job_dir(spark, "typed", data_dir)).save("inspections", converted)
+    return spark.createDataFrame([(s.column_name, s.role, s.data_type) for s in summary],
+                                 "column_name string, role string, data_type string")
 
 
 # ------------------------------------------------------------ missing values
 
 def site_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null values per sites column and whether it is dropped; the reduced table is stored."""
     sites = read_table(spark, data_dir, "sites")
     n, non_null = _raw_counts(sites)
     rows = [(c, non_null[c], non_null[c] < n * 0.8) for c in sites.columns]
+    TableStore(spark, job_dir(spark, "dense", data_dir)).save("sites", sites.select([c for c, _, dropped in rows if not dropped]))
     return spark.createDataFrame(rows, "column_name string, non_null bigint, dropped boolean")
 
 

@@ -1,86 +1,110 @@
 """Cleaning recipes: a saved list of steps run as one job, with an audit trail.
 
-A recipe is validated in full before anything runs: every step must name a
-known operation with parameters that fit the table. Steps are chained with
-``DataFrame.transform``; only steps that can change the row count are
-counted, so the audit costs one count per filtering step. The result is
-stored as the table's working copy and one audit row per step is appended.
+A recipe names operations and their parameters. Before anything runs, all of its
+steps are tried on an empty table with the same columns, so that unknown
+operations, parameters, methods and columns are rejected up front, also where a
+step needs a column that an earlier one makes. The result is stored as the
+table's working copy and one audit row per step is appended; a preview stores
+nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from prepkit.functions.names import col, require_columns
 from prepkit.operators import columns as C
-from prepkit.operators import dedup, missing, outliers
+from prepkit.operators import dedup, inference, missing, outliers
 from prepkit.session import job_dir
 from prepkit.sources.store import TableStore
 from prepkit.sources.tables import read_table
 
 
-@dataclass
-class Operation:
-    apply: Callable[[DataFrame, dict], tuple[DataFrame, int | None]]
-    columns: Callable[[dict], Sequence[str]]
-    filters_rows: bool
-
-
-def _format(df, p):
-    out = df
-    for column, hows in p["columns"].items():
+def format_case(df: DataFrame, columns: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """One text format, or several in turn, for each column."""
+    require_columns(df, columns)
+    for column, hows in columns.items():
         for how in ([hows] if isinstance(hows, str) else hows):
-            out = C.format_text(out, {column: how})
-    return out, None
-
-
-def _outliers(df, p):
-    out, steps = outliers.handle_outliers(df, p.get("method", "IQR"), p.get("handling", "remove"),
-                                          z_thresh=p.get("z_thresh", 3.0), columns=p.get("columns"),
-                                          custom=p.get("custom"))
-    return out, sum(s.rows_removed for s in steps)
-
-
-def _fill(df, p):
-    out, _ = missing.fill_missing(df, order_by=p.get("order_by"), threshold=p.get("threshold", 0.8),
-                                  custom=p.get("custom"))
-    return out, None
-
-
-OPERATIONS: dict[str, Operation] = {
-    "remove_duplicates": Operation(lambda df, p: (dedup.remove_duplicates(df), None), lambda p: [], True),
-    "format_case": Operation(_format, lambda p: list(p["columns"]), False),
-    "cast_numeric": Operation(lambda df, p: (C.cast_numeric(df, p["column"], p.get("to", "float")), None),
-                              lambda p: [p["column"]], False),
-    "cast_datetime": Operation(lambda df, p: (C.cast_datetime(df, p["column"]), None),
-                               lambda p: [p["column"]], False),
-    "rename_columns": Operation(lambda df, p: (C.rename_columns(df, p["mapping"]), None),
-                                lambda p: list(p["mapping"]), False),
-    "drop_columns": Operation(lambda df, p: (C.drop_columns(df, p["columns"]), None), lambda p: [], False),
-    "outliers_remove": Operation(_outliers, lambda p: list(p.get("columns") or []), True),
-    "fill_missing": Operation(_fill, lambda p: [], True),
+            df = C.format_text(df, {column: how})
+    return df
+
+
+def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    require_columns(df, columns)
+    return df.select(*[col(c) for c in columns])
+
+
+def handle_outliers(df: DataFrame, columns: Sequence[str] | None = None, method: str = "IQR", handling: str = "remove",
+                    z_thresh: float = 3.0, custom: Mapping[str, Mapping] | None = None,
+                    only_custom: bool = False) -> DataFrame:
+    require_columns(df, [*(columns or []), *(custom or {})])
+    return outliers.handle_outliers(df, method, handling, z_thresh=z_thresh, columns=columns, custom=custom,
+                                    only_custom=only_custom)[0]
+
+
+def fill_missing(df: DataFrame, order_by: str | None = None, numeric_strategy: str = "median",
+                 categorical_strategy: str = "mode", datetime_strategy: str = "ffill", threshold: float = 0.8,
+                 target: str | None = None, default_date: str | None = None, custom: Mapping[str, str] | None = None,
+                 only_custom: bool = False) -> DataFrame:
+    require_columns(df, [c for c in (order_by, target, *(custom or {})) if c is not None])
+    return missing.fill_missing(df, order_by, numeric_strategy, categorical_strategy, datetime_strategy, threshold,
+                                target, default_date, custom, only_custom)[0]
+
+
+def detect_data_types(df: DataFrame, date_threshold: float = inference.DATE_THRESHOLD,
+                      num_threshold: float = inference.NUMERIC_THRESHOLD) -> DataFrame:
+    return inference.detect_data_types(df, date_threshold=date_threshold, num_threshold=num_threshold)[0]
+
+
+OPERATIONS = {
+    "remove_duplicates": dedup.remove_duplicates,
+    "outliers_remove": handle_outliers,
+    "handle_outliers": handle_outliers,
+    "fill_missing": fill_missing,
+    "impute": missing.impute,
+    "drop_missing_rows": missing.drop_missing_rows,
+    "drop_sparse_columns": missing.drop_sparse_columns,
+    "detect_data_types": detect_data_types,
+    "format_case": format_case,
+    "select_columns": select_columns,
+    "rename_columns": C.rename_columns,
+    "duplicate_column": C.duplicate_column,
+    "drop_columns": C.drop_columns,
+    "cast_numeric": C.cast_numeric,
+    "cast_datetime": C.cast_datetime,
+    "cast_boolean": C.words_to_boolean,
+    "cast_string": C.cast_string,
+    "datetime_parts": C.datetime_parts,
+    "combine_date_time": C.combine_date_time,
+    "combine_columns": C.combine_columns,
+    "split_delimiter": C.split_delimiter,
+    "split_half": C.split_half,
+    "remove_special_characters": C.remove_special_characters,
+    "add_affix": C.add_affix,
+    "fixed_decimals": C.fixed_decimals,
 }
 
-UNIMPLEMENTED = {"knn", "dbscan"}
+#: Operations that can change the number of rows; only after these is it counted.
+ROW_FILTERS = {"remove_duplicates", "outliers_remove", "handle_outliers", "fill_missing", "impute", "drop_missing_rows"}
 
 
 def validate_recipe(df: DataFrame, steps: Sequence[tuple[str, Mapping]]) -> None:
-    """Reject unknown operations, unimplemented methods and unknown columns up front."""
+    """Raise a ValueError that names the first step that could not run on ``df``."""
+    trial = df.sparkSession.createDataFrame([], df.schema)
     for i, (name, params) in enumerate(steps, 1):
         if name not in OPERATIONS:
             raise ValueError(f"step {i}: unknown operation {name}")
-        text = json.dumps(params, default=str)
-        for bad in UNIMPLEMENTED:
-            if f'"{bad}"' in text:
-                raise ValueError(f"step {i}: method {bad} is not implemented")
-        for c in OPERATIONS[name].columns(dict(params)):
-            if c not in df.columns:
-                raise ValueError(f"step {i}: unknown column {c}")
+        try:
+            inspect.signature(OPERATIONS[name]).bind(trial, **params)
+            trial = OPERATIONS[name](trial, **params)
+        except (TypeError, ValueError) as problem:
+            raise ValueError(f"step {i}: {name}: {problem}") from problem
 
 
 AUDIT_SCHEMA = T.StructType([
@@ -95,19 +119,22 @@ def run_recipe(df: DataFrame, steps: Sequence[tuple[str, Mapping]], table_name:
                ) -> tuple[DataFrame, DataFrame]:
     """Apply the steps; return the result and its audit rows."""
     validate_recipe(df, steps)
-    spark = df.sparkSession
     rows = df.count()
     audit = []
     out = df
     for i, (name, params) in enumerate(steps, 1):
-        op = OPERATIONS[name]
         before = rows
-        out, removed = op.apply(out, dict(params))
-        if op.filters_rows:
-            rows = before - removed if removed is not None else out.count()
+        out = OPERATIONS[name](out, **params)
+        if name in ROW_FILTERS:
+            rows = out.count()
         audit.append((table_name, i, name, json.dumps(params, sort_keys=True, default=str), before, rows,
                       dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-    return out, spark.createDataFrame(audit, AUDIT_SCHEMA)
+    return out, df.sparkSession.createDataFrame(audit, AUDIT_SCHEMA)
+
+
+def preview_recipe(df: DataFrame, steps: Sequence[tuple[str, Mapping]], rows: int = 20) -> DataFrame:
+    """The first rows that a recipe would give; nothing is stored."""
+    return run_recipe(df, steps, "preview")[0].limit(rows)
 
 
 INSPECTION_RECIPE = [
@@ -118,6 +145,23 @@ INSPECTION_RECIPE = [
 ]
 
 
+SITE_RECIPE = [
+    ("format_case", {"columns": {"city": ["strip", "upper"], "tariff_code": ["strip", "upper"]}}),
+    ("impute", {"column": "city", "strategy": "mode"}),
+    ("cast_datetime", {"column": "opened", "layouts": ["yyyy-M-d H:m:s", "yyyy-M-d", "d-M-yyyy", "M/d/yyyy", "d MMM yyyy"]}),
+    ("datetime_parts", {"columns": {"opened": ["Year"]}}),
+    ("cast_numeric", {"column": "floor_area"}),
+    ("handle_outliers", {"columns": ["floor_area"], "method": "IQR", "handling": "adjust"}),
+    ("impute", {"column": "floor_area", "strategy": "median"}),
+    ("impute", {"column": "monthly_budget", "strategy": "median"}),
+    ("cast_boolean", {"column": "has_solar", "true": ["Yes"], "false": ["No"]}),
+    ("split_delimiter", {"column": "postcode", "delimiter": " "}),
+    ("select_columns", {"columns": ["site_id", "site_code", "site_name", "city", "postcode_Part1", "postcode_Part2",
+                                    "opened", "opened_Year", "floor_area", "has_solar", "tariff_code", "monthly_budget",
+                                    "contact_email"]}),
+]
+
+
 def apply_recipe(store: TableStore, df: DataFrame, steps, table_name: str) -> tuple[DataFrame, DataFrame]:
     """Run a recipe, save the result as the working table and append its audit rows."""
     out, audit = run_recipe(df, steps, table_name)
@@ -138,3 +182,10 @@ def inspections_recipe_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, job_dir(spark, "recipes", data_dir))
     _, audit = apply_recipe(store, read_table(spark, data_dir, "inspections"), INSPECTION_RECIPE, "inspections")
     return audit
+
+
+def curated_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the saved sites recipe and store the result as the working table."""
+    store = TableStore(spark, job_dir(spark, "recipes", data_dir))
+    saved, _ = apply_recipe(store, read_table(spark, data_dir, "sites"), SITE_RECIPE, "sites")
+    return saved
