@@ -80,6 +80,13 @@ def value_repr(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def plain_columns(df: DataFrame) -> DataFrame:
+    """Arrays, maps and structs as JSON text, so that they can be profiled like other columns."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    return df.select(*[F.to_json(col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else col(f.name)
+                       for f in df.schema.fields])
+
+
 def frequency_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, value, cnt) for every distinct non-null value of each column."""
     fields = [f for f in df.schema.fields if is_atomic(f.dataType)
@@ -158,8 +165,6 @@ def profile_text(df: DataFrame) -> DataFrame:
     """
     fields = [f for f in df.schema.fields if is_atomic(f.dataType)]
     aggs = []
-    low = smallest_values(df, {f.name: moment_columns(col(f.name), f.dataType) for f in fields
-                               if is_numeric(f.dataType) or isinstance(f.dataType, T.BooleanType)})
     for i, f in enumerate(fields):
         c = col(f.name)
         aggs.append(F.count(c).alias(f"n{i}"))

@@ -8,11 +8,17 @@ driver is one summary row per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from prepkit.functions.names import col
 from prepkit.operators import keys as K
+from prepkit.session import job_dir
+from prepkit.sources.store import TableStore
 from prepkit.sources.tables import read_tables
 
 STAR_SCHEMA_TABLES = ("region", "nation", "supplier", "customer", "part", "orders", "lineitem")
@@ -181,6 +187,69 @@ def declared_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, DECLARED_SCHEMA)
 
 
+def declared_constraints(catalog_keys: DataFrame, delivered: Sequence[str]) -> DataFrame:
+    """Declared keys among delivered tables, with their columns in ordinal order."""
+    return (catalog_keys.groupBy("constraint_name")
+            .agg(F.max("constraint_type").alias("constraint_type"), F.max("table_name").alias("table_name"),
+                 F.max("ref_table").alias("ref_table"),
+                 F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name", "ref_column"))).alias("columns"))
+            .where(F.col("table_name").isin(*delivered) & F.coalesce(F.col("ref_table").isin(*delivered), F.lit(True))))
+
+
+def rows_without_unique_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows with a null in ``key``, and all rows of every key that occurs more than once."""
+    complete = reduce(Column.__and__, [col(c).isNotNull() for c in key])
+    repeated = (df.where(complete).groupBy(*[col(c).alias(f"_k{i}") for i, c in enumerate(key)])
+                .agg(F.count("*").alias("_n")).where("_n > 1"))
+    same = [col(c) == F.col(f"_k{i}") for i, c in enumerate(key)]
+    return df.where(~complete).unionAll(df.join(repeated, same, "left_semi"))
+
+
+def rows_without_parent(df: DataFrame, key: Sequence[str], parent: DataFrame, parent_key: Sequence[str]) -> DataFrame:
+    """Rows with a complete ``key`` whose values stand together in no row of ``parent``."""
+    known = parent.select(*[col(c).alias(f"_k{i}") for i, c in enumerate(parent_key)]).distinct()
+    same = [col(c) == F.col(f"_k{i}") for i, c in enumerate(key)]
+    return df.where(reduce(Column.__and__, [col(c).isNotNull() for c in key])).join(known, same, "left_anti")
+
+
+def check_constraints(tables: Mapping[str, DataFrame], catalog_keys: DataFrame, store: TableStore) -> DataFrame:
+    """A row per declared key with the rows of its table and how many break it.
+
+    The breaking rows are stored as JSON text in the table ``broken_rows``, with
+    the constraint that they break. A foreign key that names no parent is not checked.
+    """
+    spark = catalog_keys.sparkSession
+    constraints = declared_constraints(catalog_keys, list(tables)).collect()
+    broken, checked = [], []
+    for c in constraints:
+        df, key, parent_key = tables[c["table_name"]], [k["column_name"] for k in c["columns"]], [k["ref_column"] for k in c["columns"]]
+        if c["constraint_type"] == "PRIMARY KEY":
+            rows = rows_without_unique_key(df, key)
+        elif c["ref_table"] is None or None in parent_key:
+            continue
+        else:
+            rows = rows_without_parent(df, key, tables[c["ref_table"]], parent_key)
+        checked.append(c["constraint_name"])
+        broken.append(rows.select(F.lit(c["constraint_name"]).alias("constraint_name"), F.lit(c["table_name"]).alias("table_name"),
+                                  F.to_json(F.struct(*[col(x) for x in df.columns]), {"ignoreNullFields": "false"}).alias("row")))
+    counts = {}
+    if broken:
+        stored = store.save("broken_rows", reduce(DataFrame.unionAll, broken))
+        counts = dict(stored.groupBy("constraint_name").count().collect())
+    sizes = {t: tables[t].count() for t in {c["table_name"] for c in constraints}}
+    return spark.createDataFrame(
+        [(c["constraint_name"], c["constraint_type"], c["table_name"], sizes[c["table_name"]],
+          counts.get(c["constraint_name"], 0) if c["constraint_name"] in checked else None) for c in constraints],
+        "constraint_name string, constraint_type string, table_name string, rows bigint, violations bigint")
+
+
+def declared_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the source database's declared keys and set the rows that break them aside."""
+    tables = read_tables(spark, data_dir, ("tariffs", "tariff_bands", "sites", "meters", "readings"))
+    return check_constraints(tables, read_tables(spark, data_dir, ["catalog_keys"])["catalog_keys"],
+                             TableStore(spark, job_dir(spark, "declared-keys", data_dir)))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 SOURCE_TABLE_SIZES_SQL = """
 SELECT table_name, rows, CAST(row_number() OVER (ORDER BY rows, table_name) AS INTEGER) AS position

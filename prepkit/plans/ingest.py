@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepkit.functions.parsing import parse_timestamp_any, strip_text
 from prepkit.session import job_dir, work_dir
 from prepkit.sources import ingest as I
 from prepkit.sources.store import TableStore
@@ -19,6 +20,33 @@ def import_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.import_csv_lines(store, read_table(spark, data_dir, "upload_lines"))
 
 
+SURVEY_HEADER = "resp_id,site_code,answered_on,rating,would_recommend,comment"
+
+
+def survey_responses(upload_lines: DataFrame) -> DataFrame:
+    """The distinct records of all field-survey files, typed.
+
+    Records count as equal when all six fields are equal as text. Dates, ratings
+    and answers that do not parse become null.
+    """
+    files = upload_lines.where((F.col("line_no") == 1) & (F.col("line") == SURVEY_HEADER)).select("file_name").distinct()
+    lines = upload_lines.where("line_no > 1").join(files, "file_name", "left_semi")
+    fields = SURVEY_HEADER.split(",")
+    records = I.parse_csv_lines(lines, fields).select(*fields).distinct()
+    day = parse_timestamp_any(F.col("answered_on"), ("yyyy-M-d", "d-M-yyyy", "M/d/yyyy", "d MMM yyyy"))
+    return records.select(
+        "resp_id", "site_code", day.cast("date").alias("answered_on"),
+        strip_text(F.col("rating")).try_cast("bigint").alias("rating"),
+        F.when(F.col("would_recommend") == "Yes", True).when(F.col("would_recommend") == "No", False).alias("would_recommend"),
+        "comment")
+
+
+def combined_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records of all survey uploads as one table."""
+    store = TableStore(spark, job_dir(spark, "surveys", data_dir))
+    return store.save("survey_responses", survey_responses(read_table(spark, data_dir, "upload_lines")))
+
+
 def _catalog_tables(spark: SparkSession, data_dir: str):
     catalog = read_table(spark, data_dir, "catalog_columns")
     declared_names = [r[0] for r in catalog.select("table_name").distinct().collect()]

@@ -17,8 +17,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from prepkit.functions.names import col
 from prepkit.operators import outliers
-from prepkit.plans.readings import conform_readings
+from prepkit.plans.readings import conform_readings, upsert_latest
 from prepkit.session import job_dir
+from prepkit.sources.store import TableStore
 from prepkit.sources.tables import table_path
 
 
@@ -136,6 +137,21 @@ def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every reading, merged into a stored table batch by batch.
+
+    Merging a batch twice changes nothing, so a batch that was cut off is simply merged again.
+    """
+    base = job_dir(spark, "streams/readings-latest", data_dir)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        upsert_latest(TableStore(batch.sparkSession, base), "readings", batch)
+
+    (read_stream(spark, table_path(data_dir, "readings")).writeStream.foreachBatch(merge)
+     .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return TableStore(spark, base).read("readings")
+
+
 def stream_conformed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with normalised status and NaN energy as null, every row once."""
     output, checkpoint = _paths(spark, "readings-conform", data_dir)

@@ -50,6 +50,7 @@ CASES = [
     (IN.save_sites_without_notes, IN.SITES_WITHOUT_NOTES_SQL),
     (IN.append_readings_batch, IN.ALL_READINGS_SQL),
     (ST.stream_distinct_readings, ST.DISTINCT_READINGS_SQL),
+    (ST.stream_latest_readings, RE.LATEST_READINGS_SQL),
     (ST.stream_daily_consumption, ST.STREAM_DAILY_CONSUMPTION_SQL),
 ]
 
