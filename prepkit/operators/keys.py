@@ -19,7 +19,7 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,14 +177,31 @@ def candidate_keys(profile: KeyProfile) -> list[Key]:
     return keys
 
 
+#: Combinations of columns are first tried on one in so many of their values.
+VALUE_SHARE = 64
+
+
+def _repeated_combinations(df: DataFrame, entries: Sequence[Column], value_cols: Sequence[str], one_in: int = 1) -> set[int]:
+    """Numbers of the combinations with a value that occurs more than once.
+
+    Values are left out by their hash, so one that is looked at is counted in full.
+    """
+    rows = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    if one_in > 1:
+        rows = rows.where(F.xxhash64("combo", *value_cols) % one_in == 0)
+    counts = rows.groupBy("combo", *value_cols).agg(F.count(F.lit(1)).alias("cnt"))
+    return {r["combo"] for r in counts.where("cnt > 1").select("combo").distinct().collect()}
+
+
 def composite_keys(profile: KeyProfile, max_columns: int = 2,
                    single: Sequence[Key] | None = None) -> list[Key]:
     """Jointly unique combinations of 2..max_columns null-free columns.
 
     Only tables without a single-column key are searched. A combination
     whose distinct-count product is below the row count cannot be unique,
-    which rules it out without a shuffle; the rest are checked exactly, all
-    combinations of one table in one aggregate.
+    which rules it out without a shuffle. Of the rest, most have repeats in a
+    small share of their values already; only those without are checked on all
+    rows, all combinations of one table in one aggregate.
     """
     single = candidate_keys(profile) if single is None else single
     has_key = {k.table for k in single}
@@ -217,11 +234,10 @@ def composite_keys(profile: KeyProfile, max_columns: int = 2,
                               else F.lit(None).cast("string")).alias(f"s{j}"))
             entries.append(F.struct(*slots))
         value_cols = [c for j in range(max_columns) for c in (f"i{j}", f"s{j}")]
-        repeats = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-                   .groupBy("combo", *value_cols).agg(F.count(F.lit(1)).alias("cnt"))
-                   .groupBy("combo").agg(F.max("cnt").alias("max_repeat"))
-                   .collect())
-        unique = {r["combo"] for r in repeats if r["max_repeat"] == 1}
+        repeated = _repeated_combinations(df, entries, value_cols, one_in=VALUE_SHARE)
+        unique = set(range(len(combos))) - repeated
+        if unique:
+            unique -= _repeated_combinations(df, [entries[i] for i in sorted(unique)], value_cols)
         for i, combo in enumerate(combos):
             if i in unique:
                 found.append(Key(t, tuple(s.column for s in combo), tuple(s.type_name for s in combo)))
