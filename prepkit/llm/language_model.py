@@ -2,12 +2,14 @@
 
 Words that make up at least one in ``RESOLUTION`` of all training tokens have a
 class of their own; all rarer words share one. A word's probability is that of
-its class after the class before it, times its share of its class. Class pairs
-at least as frequent as a word with a class of its own have a discounted
-probability; all others back off to the class alone, with weights that make the
-probabilities after each class add up to 1. So the tables that every task needs
-have at most ``RESOLUTION`` rows, however large the corpus, while rare words are
-counted in full and looked up with a join.
+its class after the class before it, times its share of its class. Every class
+pair that was seen has a probability discounted by Good and Turing's estimate;
+all others back off to the class alone, with weights that make the probabilities
+after each class add up to 1.
+
+Words and pairs at least as frequent as one in ``RESOLUTION`` tokens, of which
+there are at most that many however large the corpus is, go to every task. The
+rest stay in partitioned tables and are looked up with a join.
 """
 
 from __future__ import annotations
@@ -90,22 +92,28 @@ class BackoffModel:
     n_words: int
     rare: float  # tokens that are rare words
     unseen: float  # tokens' worth of probability set aside for unknown words
+    kept: np.ndarray  # what discounting leaves of small counts
     class_log: np.ndarray
+    total_log: np.ndarray  # what the discounted counts after each class are divided by
     backoff_log: np.ndarray
-    pairs: np.ndarray
+    pairs: np.ndarray  # frequent ones
     pair_log: np.ndarray
 
     def classes(self, hashes: np.ndarray) -> np.ndarray:
         return word_classes(self.words, hashes)
 
-    def log_probability(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """log10 of the probability of the classes ``after``, each following on one of ``before``."""
+    def log_probability(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of the probability of the classes ``after``, each following on one of ``before``.
+
+        The second result tells frequent pairs; all others are given as backed off.
+        """
         key = pair_keys(before, after)
-        place = np.minimum(np.searchsorted(self.pairs, key), max(len(self.pairs) - 1, 0))
         backed_off = self.backoff_log[before] + self.class_log[after]
         if not len(self.pairs):
-            return backed_off
-        return np.where(self.pairs[place] == key, self.pair_log[place], backed_off)
+            return backed_off, np.zeros(len(key), bool)
+        place = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        frequent = self.pairs[place] == key
+        return np.where(frequent, self.pair_log[place], backed_off), frequent
 
 
 def word_classes(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -136,33 +144,33 @@ def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
     return kept
 
 
-def backoff_tables(pairs: np.ndarray, counts: np.ndarray, context_counts: np.ndarray, class_shares: np.ndarray,
-                   kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 of the pairs' discounted probabilities and of each class's backoff weight.
+def discounted(count: Column, kept: np.ndarray) -> Column:
+    small = F.element_at(F.array(*[F.lit(float(k)) for k in kept]), (count + 1).cast("int"))
+    return F.when(count <= LAST_DISCOUNTED, count * small).otherwise(count.cast("double"))
+
 
-    ``context_counts`` has how often each class stands before another token. If
-    discounting leaves nothing for pairs that are not listed, one token's worth
-    is set aside for them; if all classes are listed, none is.
+def context_weights(tokens: np.ndarray, listed: np.ndarray, lower: np.ndarray,
+                    all_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of what the counts after each class are divided by, and of its backoff weight.
+
+    ``tokens`` follow on a class and ``listed`` is what discounting leaves of
+    them; ``lower`` is the share of the classes seen after it. If discounting
+    leaves nothing for classes not seen after it, one token's worth is set aside
+    for them. If all were seen, none is, and the weight is never used.
     """
-    before, after = pairs >> 32, pairs & 0xFFFFFFFF
-    discounted = counts * np.where(counts <= LAST_DISCOUNTED, kept[np.minimum(counts, LAST_DISCOUNTED)], 1.0)
-    n = len(context_counts)
-    listed = np.bincount(before, discounted, n)
-    lower = np.maximum(1 - np.bincount(before, class_shares[after], n), 0)
-    all_listed = np.bincount(before, minlength=n) >= np.count_nonzero(class_shares)
-    total = np.where(all_listed, listed, np.maximum(context_counts, 1))
-    total = np.where(~all_listed & (total - listed < 1e-9 * total), listed + 1, total)
-    share = discounted / total[before]
-    left = np.where(all_listed, 0, 1 - listed / np.maximum(total, 1e-300))
+    total = np.where(all_seen, listed, np.maximum(tokens, 1))
+    total = np.where(~all_seen & (total - listed < 1e-9 * total), listed + 1, total)
     with np.errstate(divide="ignore", invalid="ignore"):
-        return np.log10(share), np.where(all_listed, -np.inf, np.log10(left / lower))
+        return np.log10(total), np.where(all_seen, 0, np.log10((1 - listed / total) / (1 - lower)))
 
 
 def fit_backoff_model(documents: DataFrame, text: str = "text", resolution: int = RESOLUTION) -> tuple[BackoffModel, DataFrame]:
-    """Count words and class pairs of all ``documents``; the second result has every word's hash and count.
+    """Count words and class pairs of all ``documents``.
 
-    Both count tables are written to the shared folder, in partitions by key.
+    The second result has the counts of all words and pairs that are not in the
+    model's own tables. All counts are written to the shared folder.
     """
+    spark = documents.sparkSession
     texts = documents.select(F.col(text).alias("text"))
     words = written(texts.mapInArrow(lambda b: _counted(b, lambda part: word_hashes(part)[0]), "key long, count long")
                     .groupBy("key").agg(F.sum("count").alias("count")), "word-counts")
@@ -171,7 +179,7 @@ def fit_backoff_model(documents: DataFrame, text: str = "text", resolution: int
     least = max(1, -(-n_tokens // resolution))
     frequent = words.filter(F.col("count") >= least).toArrow().sort_by("key")
     known, known_counts = frequent["key"].to_numpy(), frequent["count"].to_numpy()
-    shared_words = documents.sparkSession.sparkContext.broadcast(known)
+    shared_words = spark.sparkContext.broadcast(known)
 
     def class_pairs(part: pa.Array) -> np.ndarray:
         hashes, owner = word_hashes(part)
@@ -180,85 +188,115 @@ def fit_backoff_model(documents: DataFrame, text: str = "text", resolution: int
 
     pairs = written(texts.mapInArrow(lambda b: _counted(b, class_pairs), "key long, count long")
                     .groupBy("key").agg(F.sum("count").alias("count")), "pair-counts")
-    few = {r["count"]: r["n"] for r in pairs.filter(F.col("count") <= LAST_DISCOUNTED + 1)
-           .groupBy("count").agg(F.count("*").alias("n")).collect()}
-    contexts = pairs.groupBy(F.shiftright("key", 32).alias("before")).agg(F.sum("count").alias("count")).toArrow()
-    context_counts = np.zeros(len(known) + 2)
-    context_counts[contexts["before"].to_numpy()] = contexts["count"].to_numpy()
-    listed = pairs.filter(F.col("count") >= least).toArrow().sort_by("key")
+    kept = good_turing({r["count"]: r["n"] for r in pairs.filter(F.col("count") <= LAST_DISCOUNTED + 1)
+                        .groupBy("count").agg(F.count("*").alias("n")).collect()})
 
     unseen = max(1, total["once"])
     rare = n_tokens - int(known_counts.sum())
     class_shares = np.concatenate([[0, rare + unseen], known_counts]) / (n_tokens + unseen)
-    pair_log, backoff_log = backoff_tables(listed["key"].to_numpy(), listed["count"].to_numpy(), context_counts,
-                                           class_shares, good_turing(few))
+    shares = spark.createDataFrame(pa.table({"after": np.arange(len(class_shares)), "share": class_shares}))
+    contexts = (pairs.withColumn("after", F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))).join(F.broadcast(shares), "after")
+                .groupBy(F.shiftright("key", 32).alias("before"))
+                .agg(F.sum("count").alias("tokens"), F.sum(discounted(F.col("count"), kept)).alias("listed"),
+                     F.sum("share").alias("lower"), F.count("*").alias("followers")).toArrow())
+    sums = np.zeros((4, len(class_shares)))
+    sums[:, contexts["before"].to_numpy()] = [contexts[c].to_numpy() for c in ("tokens", "listed", "lower", "followers")]
+    total_log, backoff_log = context_weights(*sums[:3], sums[3] >= np.count_nonzero(class_shares))
+
+    is_frequent = F.col("count") >= least
+    top = pairs.filter(is_frequent).select("key", discounted(F.col("count"), kept).alias("left")).toArrow().sort_by("key")
+    keys = top["key"].to_numpy()
     with np.errstate(divide="ignore"):
         class_log = np.log10(class_shares)
-    return BackoffModel(known, known_counts, n_tokens, total["words"], rare, unseen, class_log, backoff_log,
-                        listed["key"].to_numpy(), pair_log), words
+    model = BackoffModel(known, known_counts, n_tokens, total["words"], rare, unseen, kept, class_log, total_log, backoff_log,
+                         keys, np.log10(top["left"].to_numpy()) - total_log[keys >> 32])
+    return model, (words.filter(~is_frequent).select(F.lit(False).alias("is_pair"), "key", "count")
+                   .unionByName(pairs.filter(~is_frequent).select(F.lit(True).alias("is_pair"), "key", "count")))
 
 
-SCORED = "document long, copies long, n_tokens long, n_known long, base_score double, score double, word long, times long"
+TOTALS = pa.struct({"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
+SCORED = ("document long, is_pair boolean, key long, times long, "
+          "totals struct<n_tokens: long, n_known: long, base_score: double, score: double>")
 
 
 def _score_texts(batches: Iterator[pa.RecordBatch], model: BackoffModel) -> Iterator[pa.RecordBatch]:
-    """A row for each text with all but its rare words, and one for each of its different rare words."""
+    """A row for each text with what the model's own tables tell, and one for each different key to look up.
+
+    Keys are rare words and pairs that are not frequent; these count as backed off so far.
+    """
     base = np.log10((model.word_counts + 1) / (model.n_tokens + model.n_words + 1))
+    names = ["document", "is_pair", "key", "times", "totals"]
     for batch in batches:
         begin = 0
         for part in text_chunks(batch.column(1), 1 << 20):
-            n, keys = len(part), batch.column(0).slice(begin, len(part)).to_numpy()
+            n, documents = len(part), batch.column(0).slice(begin, len(part)).to_numpy()
             begin += n
             hashes, owner = word_hashes(part)
             classes = model.classes(hashes)
-            is_rare = classes == RARE
-            own = lambda weights: np.bincount(owner, weights, n)
+            before, is_rare = classes_before(classes, owner), classes == RARE
+            scores, frequent = model.log_probability(before, classes)
             place = np.maximum(classes - RARE - 1, 0)
             known_base = np.where(is_rare, 0, base[place] if len(base) else 0)
-            order = np.lexsort((hashes[is_rare], owner[is_rare]))
-            rare, of = hashes[is_rare][order], owner[is_rare][order]
-            new = np.flatnonzero(np.concatenate([[True], (rare[1:] != rare[:-1]) | (of[1:] != of[:-1])])[:len(rare)])
-            m = len(new)
-            both = lambda own_values, word_values: pa.array(np.concatenate([own_values, word_values]))
-            none = np.zeros(m, np.int64)
-            yield pa.RecordBatch.from_arrays([
-                both(keys, keys[of[new]]), both(np.ones(n, np.int64), none), both(np.bincount(owner, minlength=n), none),
-                both(own(~is_rare).astype(np.int64), none), both(own(known_base), none.astype(float)),
-                both(own(model.log_probability(classes_before(classes, owner), classes)), none.astype(float)),
-                both(keys, rare[new]), both(np.zeros(n, np.int64), np.diff(np.append(new, len(rare)))),
-            ], ["document", "copies", "n_tokens", "n_known", "base_score", "score", "word", "times"])
-
-
-def score_documents(documents: DataFrame, model: BackoffModel, words: DataFrame, text: str = "text") -> DataFrame:
+            own = lambda weights: np.bincount(owner, weights, n)
+            totals = [np.bincount(owner, minlength=n), own(~is_rare).astype(np.int64), own(known_base), own(scores)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(documents), pa.nulls(n, pa.bool_()), pa.array(documents), pa.array(np.ones(n, np.int64)),
+                 pa.StructArray.from_arrays([pa.array(t) for t in totals], fields=list(TOTALS))], names)
+            for is_pair, chosen, keys in ((False, is_rare, hashes), (True, ~frequent, pair_keys(before, classes))):
+                of, key, times = _different(owner[chosen], keys[chosen])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(documents[of]), pa.array(np.full(len(of), is_pair)), pa.array(key), pa.array(times),
+                     pa.nulls(len(of), TOTALS)], names)
+
+
+def _different(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys of each text and how often each is there."""
+    order = np.lexsort((keys, owner))
+    owner, keys = owner[order], keys[order]
+    new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])[:len(keys)])
+    return owner[new], keys[new], np.diff(np.append(new, len(keys)))
+
+
+def score_documents(documents: DataFrame, model: BackoffModel, counts: DataFrame, text: str = "text") -> DataFrame:
     """Log10 probabilities of every whole text, by ``document`` (a hash of all columns of a row).
 
     ``score`` is the model's, ``base_score`` that of single words with one added
     to each count. A null text has its end alone. Equal rows give one row.
+    ``counts`` are those that come with the model.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    parts = (documents.select(F.xxhash64(*documents.columns).alias("document"), F.col(text).alias("text"))
-             .mapInArrow(lambda batches: _score_texts(batches, shared.value), SCORED))
-    count, times = F.coalesce(F.col("count"), F.lit(0)), F.col("times")
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    rows = documents.select(F.xxhash64(*documents.columns).alias("document"), F.col(text).alias("text"))
+    parts = rows.mapInArrow(lambda batches: _score_texts(batches, shared.value), SCORED)
+    classes = np.arange(len(model.class_log))
+    # what a pair that was seen is divided by, and what it was given as backed off
+    before = spark.createDataFrame(pa.table({"before": classes, "before_log": model.total_log + model.backoff_log}))
+    after = spark.createDataFrame(pa.table({"after": classes[1:], "after_log": model.class_log[1:]}))
+    joined = (parts.join(counts, ["is_pair", "key"], "left")
+              .withColumn("before", F.when(F.col("is_pair"), F.shiftright("key", 32)))
+              .withColumn("after", F.when(F.col("is_pair"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))))
+              .join(F.broadcast(before), "before", "left").join(F.broadcast(after), "after", "left"))
+    count, times, is_word = F.coalesce("count", F.lit(0)), F.col("times"), ~F.col("is_pair")
     share = F.when(count > 0, count).otherwise(F.lit(float(model.unseen))) / (model.rare + model.unseen)
-    joined = parts.join(words.withColumnRenamed("key", "word"), "word", "left")
-    sums = joined.groupBy("document").agg(
-        F.sum("copies").alias("copies"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(count > 0, times).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + F.when(times > 0, times * F.log10(
-            (count + 1) / (model.n_tokens + model.n_words + 1))).otherwise(0.0)).alias("base_score"),
-        F.sum(F.col("score") + F.when(times > 0, times * F.log10(share)).otherwise(0.0)).alias("score"))
-    each = lambda name: (F.col(name) / F.col("copies")).alias(name)
-    return sums.select("document", (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-                       (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"), each("base_score"), each("score"))
+    gain = F.log10(discounted(F.col("count"), model.kept)) - F.col("before_log") - F.col("after_log")
+    base = F.log10((count + 1) / (model.n_tokens + model.n_words + 1))
+    copies = F.count("totals")
+    whole = lambda name: F.sum(f"totals.{name}")
+    return joined.groupBy("document").agg(
+        (whole("n_tokens") / copies).cast("long").alias("n_tokens"),
+        ((whole("n_known") + F.sum(F.when(is_word & (count > 0), times).otherwise(0))) / copies).cast("long").alias("n_known"),
+        ((whole("base_score") + F.sum(F.when(is_word, times * base).otherwise(0.0))) / copies).alias("base_score"),
+        ((whole("score") + F.sum(F.when(is_word, times * F.log10(share)).when(F.col("count") > 0, times * gain)
+                                 .otherwise(0.0))) / copies).alias("score"))
 
 
 def held_out_scores(documents: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id",
                     resolution: int = RESOLUTION) -> DataFrame:
     """Scores of all ``documents`` by a model of those that are not held out, one row for each row."""
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), held_out.alias("held_out"))
-    model, words = fit_backoff_model(rows.filter("not held_out"), "text", resolution)
+    model, counts = fit_backoff_model(rows.filter("not held_out"), "text", resolution)
     ids = rows.select("doc_id", "held_out", F.xxhash64(*rows.columns).alias("document"))
-    return (ids.join(score_documents(rows, model, words), "document")
+    return (ids.join(score_documents(rows, model, counts), "document")
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
                     "base_score", "score"))
 
