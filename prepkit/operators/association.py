@@ -188,25 +188,27 @@ def chi_square_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], min_rows:
                         category_value(col(b), types[b]).alias("vb")) for i, (a, b) in enumerate(pairs)]
     cells = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
              .where(F.col("va").isNotNull() & F.col("vb").isNotNull())
-             .groupBy("pair", "va", "vb").agg(F.count(F.lit(1)).alias("o"))).persist()
+             .groupBy("pair", "va", "vb").agg(F.count(F.lit(1)).alias("o")))
     rows_m = cells.groupBy("pair", "va").agg(F.sum("o").alias("ra"))
     cols_m = cells.groupBy("pair", "vb").agg(F.sum("o").alias("cb"))
-    totals = cells.groupBy("pair").agg(F.sum("o").alias("n"), F.count_distinct("va").alias("la"),
-                                      F.count_distinct("vb").alias("lb"))
+    # One row per pair of columns: broadcast, so that no pair's cells meet in one task.
+    levels = lambda m, name: m.groupBy("pair").agg(F.count(F.lit(1)).alias(name))
+    totals = (cells.groupBy("pair").agg(F.sum("o").alias("n")).join(F.broadcast(levels(rows_m, "la")), "pair")
+              .join(F.broadcast(levels(cols_m, "lb")), "pair"))
     # Sum of O^2 / E over observed cells; zero cells add nothing to it.
-    observed = (cells.join(rows_m, ["pair", "va"]).join(cols_m, ["pair", "vb"]).join(totals, "pair")
+    observed = (cells.join(rows_m, ["pair", "va"]).join(cols_m, ["pair", "vb"]).join(F.broadcast(totals), "pair")
                 .withColumn("e", F.col("ra") * F.col("cb") / F.col("n")))
     plain = observed.groupBy("pair").agg((F.sum(F.col("o") * F.col("o") / F.col("e"))).alias("s"))
     # 2 x 2 tables: every cell, zeros included, with Yates' correction.
     small = totals.where((F.col("la") == 2) & (F.col("lb") == 2)).select("pair", "n")
-    grid = (rows_m.join(small, "pair").join(cols_m, "pair")
+    grid = (rows_m.join(F.broadcast(small), "pair").join(F.broadcast(cols_m.join(F.broadcast(small.select("pair")), "pair")), "pair")
             .join(cells, ["pair", "va", "vb"], "left")
             .withColumn("e", F.col("ra") * F.col("cb") / F.col("n"))
             .withColumn("d", F.greatest(F.abs(F.coalesce(F.col("o"), F.lit(0)) - F.col("e")) - 0.5, F.lit(0.0))))
     yates = grid.groupBy("pair").agg(F.sum(F.col("d") * F.col("d") / F.col("e")).alias("y"))
     names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],
                                   "pair int, column_a string, column_b string")
-    res = (totals.join(plain, "pair").join(yates, "pair", "left").join(F.broadcast(names), "pair")
+    res = (totals.join(F.broadcast(plain), "pair").join(F.broadcast(yates), "pair", "left").join(F.broadcast(names), "pair")
            .where((F.col("n") >= min_rows) & (F.col("la") >= 2) & (F.col("lb") >= 2))
            .select("column_a", "column_b", "n",
                    ((F.col("la") - 1) * (F.col("lb") - 1)).cast("bigint").alias("dof"),
@@ -238,12 +240,12 @@ def anova_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], min_rows: int =
     kept = groups.where(F.col("k") > 1)
     grand = kept.groupBy("pair").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("groups"),
                                      (F.sum(F.col("k") * F.col("mean")) / F.sum("k")).alias("gm"))
-    sums = (kept.join(grand, "pair")
+    sums = (kept.join(F.broadcast(grand), "pair")
             .groupBy("pair").agg(F.sum(F.col("k") * (F.col("mean") - F.col("gm")) ** 2).alias("ssb"),
                                  F.sum(F.col("k") * F.col("var")).alias("ssw")))
     names = spark.createDataFrame([(i, g, x) for i, (g, x) in enumerate(pairs)],
                                   "pair int, categorical_column string, numeric_column string")
-    res = (grand.join(sums, "pair").join(rows_per_pair, "pair").join(F.broadcast(names), "pair")
+    res = (grand.join(F.broadcast(sums), "pair").join(F.broadcast(rows_per_pair), "pair").join(F.broadcast(names), "pair")
            .where((F.col("n_all") >= min_rows) & (F.col("groups") >= 2))
            .select("categorical_column", "numeric_column", "n",
                    (F.col("groups") - 1).cast("bigint").alias("df_between"),
