@@ -27,17 +27,46 @@ NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight",
                 "twenty", "thirty", "forty", "fifty", "hundred", "thousand", "million")
 UNITS = ("mm|cm|m|km|inches|inch|feet|foot|ft|yards|miles|mile|mg|g|kg|grams|pounds|lb|tons|ml|l|liters|litres|gallons|"
          "seconds|second|minutes|minute|hours|hour|days|day|weeks|months|years|dollars|cents|euros|percent|degrees|mph|kmh")
+
+#: Words that say nothing of a name when a sentence begins with them. Those that are given names
+#: too (Will, Mark, May, Grace) are left out, so that they count as names wherever they stand.
+COMMON_WORDS = (*NUMBER_WORDS, *"""
+    a about above according add after again all along also although always among an and another any anything apart are
+    around as ask assume at away back bad based be because become before begin behind being below beside besides best better
+    between big both bring but buy by calculate call can change choose come compare complete compute consider convert could
+    count day days define describe determine did divide do does down draw due during each early easy either else estimate
+    even every everyone everything evaluate example explain express factor few fill final finally find first
+    following for from full further get give given go good great had half has have he help hence her here high his
+    how however i identify if imagine in initially inside instead into is it its just keep know large last late later least
+    less let like list little long look low make many match maybe mean meanwhile more moreover most much multiply must my
+    name near need never new next no nobody none nor not nothing now of off often old on once only or order other our out
+    outside over part people per perhaps please prove put quite rather read round same say second see select several shall
+    she short should show similarly simplify since small so solve some someone sometimes soon start state still such suppose
+    take tell than that the their them then there therefore these they thing third this those though through thus time to
+    today together tomorrow too toward true under unless until up upon use using usually very was we week weeks well were
+    what when whenever where whether which while who whole whom whose why with within without word work would write year
+    years yes yesterday yet you your
+    aber als am auf aus bei das dem den der des die ein eine einem einen einer er es für ich im ist mit nach nicht oder sie
+    sind und von was wenn wer wie wieviel wir wird zu zum zur
+    au aux avec ce ces cette combien comment dans de du elle en est et il ils la le les lorsque mais ou où par pas pour
+    quand que quel quelle qui se si son sont sur un une
+    al como con cual cuando cuánto cuántos del donde el ella ellos era las lo los más no para pero por qué quién según ser
+    sin sobre su sus también una uno unos y""".split())
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 
 
 def question_words(text: Column) -> Column:
     """Lower-case words; names and units carry a mark in front.
 
-    A name is a capitalised word within a sentence, a unit follows a number.
-    Marks for thousands and decimals are left out of numbers.
+    A name is a capitalised word; at the start of a sentence, only if it is not
+    a common word. No other part of the text matters, so a question gets the
+    same marks in every document. A unit follows a number. Marks for thousands
+    and decimals are left out of numbers.
     """
     joined = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{N})[.,](?=\p{N})", "$1")
-    names = F.regexp_replace(joined, r"([\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", f"$1{NAME}")
+    common = "|".join(sorted({word.capitalize() for word in COMMON_WORDS}))
+    names = F.regexp_replace(joined, r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{N}])(?:(?<=[\p{Ll}\p{N},;] )"
+                             rf"|(?!(?:{common})(?![\p{{L}}\p{{N}}])))", NAME)
     units = F.regexp_replace(F.lower(names), rf"(\p{{N}} ?)(?=(?:{UNITS})\b)", f"$1 {UNIT}")
     return F.array_remove(F.split(units, rf"[^\p{{L}}\p{{N}}{NAME}{UNIT}]+"), "")
 

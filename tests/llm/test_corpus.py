@@ -81,6 +81,17 @@ def test_leaks_survive_new_values_but_not_mixed_ones(documents, spark):
     assert decontamination.without_leaks(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_leaks_are_found_when_sentences_start_with_new_names(documents, spark):
+    bench = spark.createDataFrame(
+        [(1, "Tom has 12 apples. Tom gives 3 apples to Anna. How many apples does Tom have left?"),
+         (2, "Will runs 5 miles. Twelve friends follow Will. Who of them is faster than Will?")], "item_id long, text string")
+    docs = documents((1, "Lucy has 40 apples. Lucy gives 7 apples to Ben. How many apples does Lucy have left?"),
+                     (2, "Read The Times in The Hague.\nNina runs 8 miles. Thirty friends follow Nina. Who of them is faster than Nina?"),
+                     (3, "Lucy has 40 pears. Ben takes 7 of them home to Lucy. How many pears did they eat?"))
+    leaks = decontamination.benchmark_leaks(docs, bench).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in leaks) == [(1, 1), (2, 2)]
+
+
 def test_license_phrases_and_notices(documents):
     docs = documents((1, "CC BY cc-by x All rights reserved"), (2, None), (3, ""), (4, "cc"), (5, "all rights were reserved"),
                      (6, "Licensed under the new Apache License, Version 2.0 é"), (1, "GNU General Public License"),
