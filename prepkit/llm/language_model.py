@@ -1,11 +1,9 @@
 """A Katz backoff language model over words, counted and applied with Spark.
 
-Words that make up at least one in ``RESOLUTION`` of all training tokens have a
-class of their own; all rarer words share one. A word's probability is that of
-its class after the class before it, times its share of its class. Every class
-pair that was seen has a probability discounted by Good and Turing's estimate;
-all others back off to the class alone, with weights that make the probabilities
-after each class add up to 1.
+A word's probability depends on the word before it. Every pair of words that was
+seen has a probability discounted by Good and Turing's estimate; all others back
+off to the word alone, with weights that make the probabilities after each word
+add up to 1. All words that were never seen count as one more.
 
 Words and pairs at least as frequent as one in ``RESOLUTION`` tokens, of which
 there are at most that many however large the corpus is, go to every task. The
@@ -14,6 +12,7 @@ rest stay in partitioned tables and are looked up with a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -33,8 +32,11 @@ LAST_DISCOUNTED = 5
 #: Stands for the end of a text among the hashes of words.
 END = 1
 
-#: Classes that are no words: what stands before the first word, and rare words.
-START, RARE = 0, 1
+#: Frequent words are numbered from 1; this is what stands before the first word of a text.
+START = 0
+
+#: Set in the hashes of all other words, which makes these negative.
+RARE = np.int64(-1 << 63)
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -82,54 +84,72 @@ def _counted(batches: Iterator[pa.RecordBatch], keys_of: callable) -> Iterator[p
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "count"])
 
 
+def _counted_pairs(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The different pairs of words in each batch of texts with their counts."""
+    for batch in batches:
+        parts = []
+        for part in text_chunks(batch.column(0), 1 << 20):
+            hashes, owner = word_hashes(part)
+            after = word_codes(words, hashes)
+            before = codes_before(after, owner)
+            _, first, counts = np.unique(mixed(before, after), return_index=True, return_counts=True)
+            parts.append((before[first], after[first], counts))
+        if parts:
+            before, after, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
+            _, first, which = np.unique(mixed(before, after), return_index=True, return_inverse=True)
+            counts = np.bincount(which, counts).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(before[first]), pa.array(after[first]), pa.array(counts)],
+                                             ["before", "after", "count"])
+
+
 @dataclass
 class BackoffModel:
-    """Small tables that every task gets; ``words`` are sorted hashes, whose classes follow on ``RARE``."""
+    """Small tables that every task gets; ``words`` are the sorted hashes of frequent words."""
 
     words: np.ndarray
     word_counts: np.ndarray
     n_tokens: int
     n_words: int
-    rare: float  # tokens that are rare words
     unseen: float  # tokens' worth of probability set aside for unknown words
-    kept: np.ndarray  # what discounting leaves of small counts
-    class_log: np.ndarray
-    total_log: np.ndarray  # what the discounted counts after each class are divided by
+    word_log: np.ndarray  # by number, as the next one
     backoff_log: np.ndarray
     pairs: np.ndarray  # frequent ones
     pair_log: np.ndarray
 
-    def classes(self, hashes: np.ndarray) -> np.ndarray:
-        return word_classes(self.words, hashes)
-
     def log_probability(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of the probability of the classes ``after``, each following on one of ``before``.
+        """log10 of the probability of the words ``after``, each following on one of ``before``.
 
-        The second result tells frequent pairs; all others are given as backed off.
+        The second result tells frequent pairs; all others are given as backed
+        off, with nothing for what rare words add to that.
         """
-        key = pair_keys(before, after)
-        backed_off = self.backoff_log[before] + self.class_log[after]
+        backed_off = (np.where(before < 0, 0, self.backoff_log[np.maximum(before, 0)])
+                      + np.where(after < 0, 0, self.word_log[np.maximum(after, 0)]))
         if not len(self.pairs):
-            return backed_off, np.zeros(len(key), bool)
+            return backed_off, np.zeros(len(before), bool)
+        key = np.where((before < 0) | (after < 0), -1, before << 32 | after)
         place = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         frequent = self.pairs[place] == key
         return np.where(frequent, self.pair_log[place], backed_off), frequent
 
 
-def word_classes(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
+def word_codes(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The numbers of frequent words and the marked hashes of all others."""
     if not len(words):
-        return np.full(len(hashes), RARE)
-    return np.where(words[place] == hashes, place + RARE + 1, RARE)
+        return hashes | RARE
+    place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[place] == hashes, place + 1, hashes | RARE)
 
 
-def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return before.astype(np.int64) << 32 | after.astype(np.int64)
+def codes_before(codes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The word before each token; START before the first of a text."""
+    return np.where(np.diff(owner, prepend=-1) != 0, START, np.roll(codes, 1))
 
 
-def classes_before(classes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The class before each token; START before the first of a text."""
-    return np.where(np.diff(owner, prepend=-1) != 0, START, np.roll(classes, 1))
+def mixed(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each pair."""
+    keys = before.view(np.uint64) * np.uint64(_FACTOR)
+    keys = ((keys ^ (keys >> _SHIFT)) + after.view(np.uint64)) * np.uint64(_FACTOR)
+    return keys ^ (keys >> _SHIFT)
 
 
 def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -149,26 +169,36 @@ def discounted(count: Column, kept: np.ndarray) -> Column:
     return F.when(count <= LAST_DISCOUNTED, count * small).otherwise(count.cast("double"))
 
 
-def context_weights(tokens: np.ndarray, listed: np.ndarray, lower: np.ndarray,
-                    all_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 of what the counts after each class are divided by, and of its backoff weight.
+def _context_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """log10 of what the counts after each word are divided by, and of its backoff weight.
 
-    ``tokens`` follow on a class and ``listed`` is what discounting leaves of
-    them; ``lower`` is the share of the classes seen after it. If discounting
-    leaves nothing for classes not seen after it, one token's worth is set aside
-    for them. If all were seen, none is, and the weight is never used.
+    ``tokens`` follow on a word and ``listed`` is what discounting leaves of
+    them; ``lower`` is the share of the words seen after it. If discounting
+    leaves nothing for words not seen after it, one token's worth is set aside.
     """
-    total = np.where(all_seen, listed, np.maximum(tokens, 1))
-    total = np.where(~all_seen & (total - listed < 1e-9 * total), listed + 1, total)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.log10(total), np.where(all_seen, 0, np.log10((1 - listed / total) / (1 - lower)))
+    for batch in batches:
+        tokens, listed, lower = (batch.column(c).to_numpy().astype(np.float64) for c in ("tokens", "listed", "lower"))
+        total = np.where(tokens - listed < 1e-9 * tokens, listed + 1, tokens)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("before"), pa.array(np.log10(total)), pa.array(np.log10((1 - listed / total) / (1 - lower)))],
+            ["before", "total_log", "backoff_log"])
+
+
+def _with(pairs: DataFrame, side: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add what is known of the word on one side of each pair.
+
+    Only pairs with a rare word there are shuffled, so no word's pairs crowd one task.
+    """
+    return (pairs.filter(F.col(side) >= 0).join(F.broadcast(frequent), side)
+            .unionByName(pairs.filter(F.col(side) < 0).join(rare, side)))
 
 
 def fit_backoff_model(documents: DataFrame, text: str = "text", resolution: int = RESOLUTION) -> tuple[BackoffModel, DataFrame]:
-    """Count words and class pairs of all ``documents``.
+    """Count words and pairs of words of all ``documents``.
 
-    The second result has the counts of all words and pairs that are not in the
-    model's own tables. All counts are written to the shared folder.
+    The second result has all words and pairs that are not in the model's own
+    tables: the ``count`` of words, and in ``gain`` what each adds to the log10
+    probability of a text. All counts are written to the shared folder.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(text).alias("text"))
@@ -177,84 +207,89 @@ def fit_backoff_model(documents: DataFrame, text: str = "text", resolution: int
     total = words.agg(F.sum("count").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("count") == 1).alias("once")).first()
     n_tokens = total["tokens"] or 0
     least = max(1, -(-n_tokens // resolution))
-    frequent = words.filter(F.col("count") >= least).toArrow().sort_by("key")
+    is_frequent = F.col("count") >= least
+    frequent = words.filter(is_frequent).toArrow().sort_by("key")
     known, known_counts = frequent["key"].to_numpy(), frequent["count"].to_numpy()
     shared_words = spark.sparkContext.broadcast(known)
-
-    def class_pairs(part: pa.Array) -> np.ndarray:
-        hashes, owner = word_hashes(part)
-        classes = word_classes(shared_words.value, hashes)
-        return pair_keys(classes_before(classes, owner), classes)
-
-    pairs = written(texts.mapInArrow(lambda b: _counted(b, class_pairs), "key long, count long")
-                    .groupBy("key").agg(F.sum("count").alias("count")), "pair-counts")
+    pairs = written(texts.mapInArrow(lambda b: _counted_pairs(b, shared_words.value), "before long, after long, count long")
+                    .groupBy("before", "after").agg(F.sum("count").alias("count")), "pair-counts")
     kept = good_turing({r["count"]: r["n"] for r in pairs.filter(F.col("count") <= LAST_DISCOUNTED + 1)
                         .groupBy("count").agg(F.count("*").alias("n")).collect()})
 
     unseen = max(1, total["once"])
-    rare = n_tokens - int(known_counts.sum())
-    class_shares = np.concatenate([[0, rare + unseen], known_counts]) / (n_tokens + unseen)
-    shares = spark.createDataFrame(pa.table({"after": np.arange(len(class_shares)), "share": class_shares}))
-    contexts = (pairs.withColumn("after", F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))).join(F.broadcast(shares), "after")
-                .groupBy(F.shiftright("key", 32).alias("before"))
-                .agg(F.sum("count").alias("tokens"), F.sum(discounted(F.col("count"), kept)).alias("listed"),
-                     F.sum("share").alias("lower"), F.count("*").alias("followers")).toArrow())
-    sums = np.zeros((4, len(class_shares)))
-    sums[:, contexts["before"].to_numpy()] = [contexts[c].to_numpy() for c in ("tokens", "listed", "lower", "followers")]
-    total_log, backoff_log = context_weights(*sums[:3], sums[3] >= np.count_nonzero(class_shares))
-
-    is_frequent = F.col("count") >= least
-    top = pairs.filter(is_frequent).select("key", discounted(F.col("count"), kept).alias("left")).toArrow().sort_by("key")
+    shares = known_counts / (n_tokens + unseen)
+    frequent_words = spark.createDataFrame(pa.table({"after": np.arange(1, len(known) + 1), "share": shares}))
+    rare_words = words.filter(~is_frequent).select(F.col("key").bitwiseOR(F.lit(int(RARE))).alias("after"), "count",
+                                                   (F.col("count") / (n_tokens + unseen)).alias("share"))
+    followed = _with(pairs, "after", frequent_words, rare_words.drop("count"))
+    contexts = written(followed.groupBy("before").agg(
+        F.sum("count").alias("tokens"), F.sum(discounted(F.col("count"), kept)).alias("listed"), F.sum("share").alias("lower"))
+        .mapInArrow(_context_weights, "before long, total_log double, backoff_log double"), "context-weights")
+    frequent_contexts, rare_contexts = contexts.filter("before >= 0"), contexts.filter("before < 0")
+    weights = frequent_contexts.toArrow()
+    total_log, backoff_log = np.zeros((2, len(known) + 1))
+    total_log[weights["before"].to_numpy()] = weights["total_log"].to_numpy()
+    backoff_log[weights["before"].to_numpy()] = weights["backoff_log"].to_numpy()
+
+    top = pairs.filter(is_frequent).select((F.shiftleft("before", 32) + F.col("after")).alias("key"),
+                                           discounted(F.col("count"), kept).alias("left")).toArrow().sort_by("key")
     keys = top["key"].to_numpy()
-    with np.errstate(divide="ignore"):
-        class_log = np.log10(class_shares)
-    model = BackoffModel(known, known_counts, n_tokens, total["words"], rare, unseen, kept, class_log, total_log, backoff_log,
-                         keys, np.log10(top["left"].to_numpy()) - total_log[keys >> 32])
-    return model, (words.filter(~is_frequent).select(F.lit(False).alias("is_pair"), "key", "count")
-                   .unionByName(pairs.filter(~is_frequent).select(F.lit(True).alias("is_pair"), "key", "count")))
+    model = BackoffModel(known, known_counts, n_tokens, total["words"], unseen, np.concatenate([[0], np.log10(shares)]),
+                         backoff_log, keys, np.log10(top["left"].to_numpy()) - total_log[keys >> 32])
+    # a pair that was seen is given as backed off at first, so its gain takes that back
+    pair_gains = _with(followed.filter(~is_frequent), "before", frequent_contexts, rare_contexts).select(
+        F.lit(True).alias("is_pair"), F.xxhash64("before", "after").alias("key"), F.lit(0).cast("long").alias("count"),
+        (F.log10(discounted(F.col("count"), kept)) - F.col("total_log") - F.col("backoff_log") - F.log10("share")).alias("gain"))
+    # each rare word in a text is the next word once and then the one before
+    word_gains = rare_words.withColumnRenamed("after", "before").join(rare_contexts, "before", "left").select(
+        F.lit(False).alias("is_pair"), F.col("before").alias("key"), "count",
+        (F.log10("share") + F.coalesce("backoff_log", F.lit(0.0))).alias("gain"))
+    return model, word_gains.unionByName(pair_gains)
 
 
 TOTALS = pa.struct({"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
-SCORED = ("document long, is_pair boolean, key long, times long, "
+SCORED = ("document long, is_pair boolean, before long, after long, times long, "
           "totals struct<n_tokens: long, n_known: long, base_score: double, score: double>")
 
 
 def _score_texts(batches: Iterator[pa.RecordBatch], model: BackoffModel) -> Iterator[pa.RecordBatch]:
-    """A row for each text with what the model's own tables tell, and one for each different key to look up.
+    """A row for each text with what the model's own tables tell, and one for each rare word and pair to look up.
 
-    Keys are rare words and pairs that are not frequent; these count as backed off so far.
+    Pairs that are not frequent count as backed off so far. Rare words have a null ``before``.
     """
     base = np.log10((model.word_counts + 1) / (model.n_tokens + model.n_words + 1))
-    names = ["document", "is_pair", "key", "times", "totals"]
+    names = ["document", "is_pair", "before", "after", "times", "totals"]
     for batch in batches:
         begin = 0
         for part in text_chunks(batch.column(1), 1 << 20):
             n, documents = len(part), batch.column(0).slice(begin, len(part)).to_numpy()
             begin += n
             hashes, owner = word_hashes(part)
-            classes = model.classes(hashes)
-            before, is_rare = classes_before(classes, owner), classes == RARE
-            scores, frequent = model.log_probability(before, classes)
-            place = np.maximum(classes - RARE - 1, 0)
+            after = word_codes(model.words, hashes)
+            before, is_rare = codes_before(after, owner), after < 0
+            scores, frequent = model.log_probability(before, after)
+            place = np.maximum(after - 1, 0)
             known_base = np.where(is_rare, 0, base[place] if len(base) else 0)
             own = lambda weights: np.bincount(owner, weights, n)
             totals = [np.bincount(owner, minlength=n), own(~is_rare).astype(np.int64), own(known_base), own(scores)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(documents), pa.nulls(n, pa.bool_()), pa.array(documents), pa.array(np.ones(n, np.int64)),
+                [pa.array(documents), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.int64()), pa.array(documents), pa.array(np.ones(n, np.int64)),
                  pa.StructArray.from_arrays([pa.array(t) for t in totals], fields=list(TOTALS))], names)
-            for is_pair, chosen, keys in ((False, is_rare, hashes), (True, ~frequent, pair_keys(before, classes))):
-                of, key, times = _different(owner[chosen], keys[chosen])
+            for is_pair, chosen, keys in ((False, np.flatnonzero(is_rare), after), (True, np.flatnonzero(~frequent), mixed(before, after))):
+                first, times = _different(owner[chosen], keys[chosen])
+                at = chosen[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(documents[of]), pa.array(np.full(len(of), is_pair)), pa.array(key), pa.array(times),
-                     pa.nulls(len(of), TOTALS)], names)
+                    [pa.array(documents[owner[at]]), pa.array(np.full(len(at), is_pair)),
+                     pa.array(before[at]) if is_pair else pa.nulls(len(at), pa.int64()), pa.array(after[at]), pa.array(times),
+                     pa.nulls(len(at), TOTALS)], names)
 
 
-def _different(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different keys of each text and how often each is there."""
+def _different(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the different keys of each text are, and how often each is there."""
     order = np.lexsort((keys, owner))
     owner, keys = owner[order], keys[order]
     new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])[:len(keys)])
-    return owner[new], keys[new], np.diff(np.append(new, len(keys)))
+    return order[new], np.diff(np.append(new, len(keys)))
 
 
 def score_documents(documents: DataFrame, model: BackoffModel, counts: DataFrame, text: str = "text") -> DataFrame:
@@ -262,23 +297,17 @@ def score_documents(documents: DataFrame, model: BackoffModel, counts: DataFrame
 
     ``score`` is the model's, ``base_score`` that of single words with one added
     to each count. A null text has its end alone. Equal rows give one row.
-    ``counts`` are those that come with the model.
+    ``counts`` is the table that comes with the model.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
     rows = documents.select(F.xxhash64(*documents.columns).alias("document"), F.col(text).alias("text"))
-    parts = rows.mapInArrow(lambda batches: _score_texts(batches, shared.value), SCORED)
-    classes = np.arange(len(model.class_log))
-    # what a pair that was seen is divided by, and what it was given as backed off
-    before = spark.createDataFrame(pa.table({"before": classes, "before_log": model.total_log + model.backoff_log}))
-    after = spark.createDataFrame(pa.table({"after": classes[1:], "after_log": model.class_log[1:]}))
-    joined = (parts.join(counts, ["is_pair", "key"], "left")
-              .withColumn("before", F.when(F.col("is_pair"), F.shiftright("key", 32)))
-              .withColumn("after", F.when(F.col("is_pair"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))))
-              .join(F.broadcast(before), "before", "left").join(F.broadcast(after), "after", "left"))
+    key = F.when(F.col("is_pair"), F.xxhash64("before", "after")).otherwise(F.col("after"))
+    parts = (rows.mapInArrow(lambda batches: _score_texts(batches, shared.value), SCORED)
+             .select("document", "is_pair", key.alias("key"), "times", "totals"))
+    joined = parts.join(counts, ["is_pair", "key"], "left")
     count, times, is_word = F.coalesce("count", F.lit(0)), F.col("times"), ~F.col("is_pair")
-    share = F.when(count > 0, count).otherwise(F.lit(float(model.unseen))) / (model.rare + model.unseen)
-    gain = F.log10(discounted(F.col("count"), model.kept)) - F.col("before_log") - F.col("after_log")
+    unknown = F.when(is_word, math.log10(model.unseen / (model.n_tokens + model.unseen))).otherwise(0.0)
     base = F.log10((count + 1) / (model.n_tokens + model.n_words + 1))
     copies = F.count("totals")
     whole = lambda name: F.sum(f"totals.{name}")
@@ -286,8 +315,7 @@ def score_documents(documents: DataFrame, model: BackoffModel, counts: DataFrame
         (whole("n_tokens") / copies).cast("long").alias("n_tokens"),
         ((whole("n_known") + F.sum(F.when(is_word & (count > 0), times).otherwise(0))) / copies).cast("long").alias("n_known"),
         ((whole("base_score") + F.sum(F.when(is_word, times * base).otherwise(0.0))) / copies).alias("base_score"),
-        ((whole("score") + F.sum(F.when(is_word, times * F.log10(share)).when(F.col("count") > 0, times * gain)
-                                 .otherwise(0.0))) / copies).alias("score"))
+        ((whole("score") + F.sum(times * F.coalesce("gain", unknown))) / copies).alias("score"))
 
 
 def held_out_scores(documents: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id",

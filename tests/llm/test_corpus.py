@@ -206,7 +206,7 @@ def test_language_model_counts_and_adds_up(documents):
 
 
 def test_language_model_backs_off_like_a_plain_one(documents):
-    """Few words have a class of their own here, and most pairs are too rare for the model's own table."""
+    """Most words and pairs are too rare for the model's own tables here; they count as exactly as frequent ones."""
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(200)]
     texts = [" ".join(words[min(int(rng.expovariate(0.05)), 199)] for _ in range(30)) for _ in range(200)]
@@ -216,26 +216,21 @@ def test_language_model_backs_off_like_a_plain_one(documents):
     tokens = [t.split() + ["\n"] for t in texts]
     seen = Counter(w for k, t in enumerate(tokens) if k % 4 for w in t)
     total, unseen = sum(seen.values()), max(1, sum(c == 1 for c in seen.values()))
-    own = {w for w, c in seen.items() if c >= -(-total // 300)}
-    classes = [["<start>"] + [w if w in own else "<rare>" for w in t] for t in tokens]
-    pairs = Counter(p for k, c in enumerate(classes) if k % 4 for p in zip(c, c[1:]))
-    rare = total - sum(seen[w] for w in own)
-    share = {w: seen[w] / (total + unseen) for w in own} | {"<rare>": (rare + unseen) / (total + unseen)}
+    words_of = [["<start>"] + [w if w in seen else "<unseen>" for w in t] for t in tokens]
+    pairs = Counter(p for k, c in enumerate(words_of) if k % 4 for p in zip(c, c[1:]))
+    share = {w: c / (total + unseen) for w, c in seen.items()} | {"<unseen>": unseen / (total + unseen)}
     kept = language_model.good_turing(Counter(pairs.values()))
-    assert 2 <= len(own) < len(seen) and 0 < len(model.pairs) < len(pairs) and min(kept[1:]) < 1
+    assert 2 <= len(model.words) < len(seen) and 0 < len(model.pairs) < len(pairs) and min(kept[1:]) < 1
 
     def after(before):
         left = {b: c * (kept[c] if c < len(kept) else 1) for (a, b), c in pairs.items() if a == before}
         count = max(1, sum(c for (a, _), c in pairs.items() if a == before))
-        if len(left) == len(share):
-            return {b: v / sum(left.values()) for b, v in left.items()}
         count += 1 if count - sum(left.values()) < 1e-9 * count else 0
         weight = (1 - sum(left.values()) / count) / (1 - sum(share[b] for b in left))
         return {b: left[b] / count if b in left else weight * share[b] for b in share}
 
     chances = {a: after(a) for a in {"<start>", *share}}
     assert all(sum(c.values()) == pytest.approx(1) for c in chances.values())
-    in_class = lambda w: 1 if w in own else (seen[w] or unseen) / (rare + unseen)
-    want = sorted(sum(math.log10(chances[a][b] * in_class(w)) for a, b, w in zip(c, c[1:], t)) for c, t in zip(classes, tokens))
+    want = sorted(sum(math.log10(chances[a][b]) for a, b in zip(c, c[1:])) for c in words_of)
     got = sorted(r["score"] for r in language_model.score_documents(docs, model, counts).collect())
     assert got == pytest.approx(want)
