@@ -103,6 +103,17 @@ def test_license_phrases_and_notices(documents):
                    (7, 2, 1, 0, 0, "cc-by")]
 
 
+def test_short_notices_may_be_worded_differently_but_name_their_license(documents):
+    want = {"licensed under the MIT license": "mit", "Released within the MIT license": "mit", "the code is under the MIT License": "mit",
+            "licensed under the Apache License 2.0": "apache-2.0", "released under the FOO license": "",
+            "licensed under CC BY-NC 3.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+            "available under the GNU General Public License, version 3": "gpl,gpl-3.0",
+            "licensed under the GNU General Public License version 2": "gpl", "MIT has a license office": "",
+            "Licensed under the BSD license.": "bsd", "SPDX-License-Identifier: MIT": "mit"}
+    found = licenses.scan_licenses(documents(*enumerate(want))).collect()
+    assert {list(want)[r["doc_id"]]: r["labels"] for r in found} == want
+
+
 def _plain_best_fit(sizes, capacity):
     rooms = []
     for size in sorted(sizes, reverse=True):
