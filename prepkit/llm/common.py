@@ -39,7 +39,9 @@ def remainder(doc_id: str, divisor: int) -> Column:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int,
                     doc_id: str = "doc_id", columns: tuple[str, ...] = ("text",)) -> DataFrame:
-    """``columns`` and ``label`` of about ``per_class`` labelled documents of each class.
+    """``columns``, ``label`` and ``weight`` of about ``per_class`` labelled documents of each class.
+
+    ``weight`` is how many labelled documents of its class each one stands for.
 
     Ids are chosen by a hash, so every run gives the same documents. The chosen
     ids are few by construction and are broadcast, so texts are not shuffled.
@@ -47,14 +49,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     """
     known = labels.select(F.col(doc_id).alias("_id"), F.col(label).alias("_label")).dropna()
     counts = known.groupBy("_label").count().collect()
-    rate = F.lit(0.0)
+    rate, weight = F.lit(0.0), F.lit(1.0)
     for row in counts:
-        rate = F.when(F.col("_label") == row["_label"], min(1.0, per_class / row["count"])).otherwise(rate)
+        of_class = F.col("_label") == row["_label"]
+        rate = F.when(of_class, min(1.0, per_class / row["count"])).otherwise(rate)
+        weight = F.when(of_class, max(1.0, row["count"] / per_class)).otherwise(weight)
     chosen = (known.filter(F.pmod(F.xxhash64("_id", F.lit("sample")), F.lit(1 << 20)) < rate * (1 << 20))
               .groupBy("_id").agg(F.max("_label").alias("_label")))
     return (documents.select(F.col(doc_id).alias("_id"), *columns)
             .join(F.broadcast(chosen), "_id")
-            .select(*columns, F.col("_label").alias(label)))
+            .select(*columns, F.col("_label").alias(label), weight.alias("weight")))
 
 
 def text_chunks(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
@@ -86,15 +90,21 @@ def sums_by_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return totals[starts[1:]] - totals[starts[:-1]]
 
 
-def fit_logistic(features: np.ndarray, target: np.ndarray, penalty: float = 1.0, steps: int = 30) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression by Newton's method; the last one is the intercept."""
+def fit_logistic(features: np.ndarray, target: np.ndarray, counts: np.ndarray, penalty: float = 1.0,
+                 steps: int = 30) -> np.ndarray:
+    """Weights of a ridge-penalised logistic regression by Newton's method; the last one is the intercept.
+
+    Each row counts in proportion to ``counts``, so that classes sampled at
+    different rates keep their natural shares and 0.5 its meaning.
+    """
+    counts = counts / counts.mean()
     x = np.column_stack([features, np.ones(len(features))])
     ridge = np.diag([penalty] * features.shape[1] + [1e-3])
     weights = np.zeros(x.shape[1])
     for _ in range(steps):
         share = logistic(x @ weights)
-        slope = x.T @ (target - share) - ridge @ weights
-        weights = weights + np.linalg.solve((x * (share * (1 - share))[:, None]).T @ x + ridge, slope)
+        slope = x.T @ (counts * (target - share)) - ridge @ weights
+        weights = weights + np.linalg.solve((x * (counts * share * (1 - share))[:, None]).T @ x + ridge, slope)
     return weights
 
 

@@ -59,10 +59,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, text: str = "text", doc
         return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
 
     rows = (labelled_sample(documents, labels, quality, max_per_class, doc_id, (text,))
-            .select(F.col(quality).alias("quality"), features(text).alias("features")).toPandas())
+            .select(F.col(quality).alias("quality"), "weight", features(text).alias("features")).toPandas())
     if rows["quality"].nunique() < 2:
         return None
-    return fit_logistic(np.array(rows["features"].tolist()), rows["quality"].to_numpy(float), 0.01)
+    return fit_logistic(np.array(rows["features"].tolist()), rows["quality"].to_numpy(float),
+                        rows["weight"].to_numpy(), 0.01)
 
 
 def text_quality(text: Column, weights: np.ndarray | None) -> Column:

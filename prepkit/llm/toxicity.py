@@ -186,9 +186,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", do
         known = model.reader()
         return pa.array([evidence(t.as_py(), known) for t in texts], pa.list_(pa.float64()))
 
-    rows = sample.select(F.col(toxic).alias("toxic"), found(text).alias("found")).toPandas()
+    rows = sample.select(F.col(toxic).alias("toxic"), "weight", found(text).alias("found")).toPandas()
     if rows["toxic"].nunique() == 2:
-        model.weights = fit_logistic(np.array(rows["found"].tolist()), rows["toxic"].to_numpy(float))
+        model.weights = fit_logistic(np.array(rows["found"].tolist()), rows["toxic"].to_numpy(float),
+                                     rows["weight"].to_numpy())
     return model
 
 

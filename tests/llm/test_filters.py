@@ -72,6 +72,18 @@ def test_quality_keeps_good_texts_and_shrinks_small_sites(documents, spark):
     assert share["bad"] < share["new"] < 0.5 < share["big"]
 
 
+def test_sampled_classes_keep_their_natural_shares(documents, spark):
+    """Texts tell nothing here, so the probability has to be the share of good labels."""
+    docs = documents(*((k, "all texts are the same") for k in range(2000)))
+    labels = spark.createDataFrame([(k, int(k % 10 > 0), int(k % 10 == 0)) for k in range(2000)],
+                                   "doc_id long, quality int, toxic int")
+    weights = quality.fit_quality(docs, labels, max_per_class=150)
+    own = docs.limit(1).select(quality.text_quality(F.col("text"), weights)).first()[0]
+    model = toxicity.fit_toxicity(docs, labels, max_per_class=150)
+    toxic = toxicity.score_toxicity(docs.limit(1), model).first()["score"]
+    assert abs(own - 0.9) < 0.04 and abs(toxic - 0.1) < 0.04
+
+
 def test_fuzzy_lexicon_equals_edit_distance():
     def one_edit(a, b):
         if abs(len(a) - len(b)) > 1:
