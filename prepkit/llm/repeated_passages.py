@@ -97,14 +97,38 @@ def chosen_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...
             context.view(np.int64))
 
 
+def _combined(text: np.ndarray, at: np.ndarray, n: np.ndarray, seed: np.ndarray,
+              context: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same places, ``known`` to be repeated where another of them has the same context.
+
+    One of each kind stands for all, or a line that fills a long text would meet
+    in one task. Neighbours among the others become one row with a seed of its own.
+    """
+    order = np.lexsort([context, seed])
+    same = (seed[order][1:] == seed[order][:-1]) & (context[order][1:] == context[order][:-1])
+    known, other = np.zeros(len(seed), bool), np.zeros(len(seed), bool)
+    known[order[1:][same]] = known[order[:-1][same]] = other[order[1:][same]] = True
+    one, more = np.flatnonzero(~other), np.flatnonzero(other)
+    if len(more):
+        joined = (np.diff(text[more]) == 0) & (at[more][1:] == at[more][:-1] + n[more][:-1])
+        new = np.flatnonzero(np.append(True, ~joined))
+        n = n.copy()
+        n[more[new]] = np.add.reduceat(n[more], new)
+        more = more[new]
+        seed = seed.copy()
+        seed[more] = _mixed(context[more].view(np.uint64) + _mixed(more.astype(np.uint64))).view(np.int64)
+    rows = np.concatenate([one, more])
+    return text[rows], at[rows], n[rows], seed[rows], context[rows], known[rows]
+
+
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for texts in text_chunks(batch.column(2)):
-            text, *columns = chosen_places(*utf8(texts))
+            text, *columns = _combined(*chosen_places(*utf8(texts)))
             rows = pa.array(text + done)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows),
-                                              *map(pa.array, columns)], ["_id", "_twin", "at", "n", "seed", "context"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, columns)],
+                                             ["_id", "_twin", "at", "n", "seed", "context", "known"])
             done += len(texts)
 
 
@@ -171,10 +195,10 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     order = Window.partitionBy("seed").orderBy("context", "_id", "_twin", "at")
     near = [F.lag("context").over(order), F.lead("context").over(order)]
     either = lambda tests: F.coalesce(tests[0], F.lit(False)) | F.coalesce(tests[1], F.lit(False))
-    shared = written(rows.mapInArrow(_places, f"{key}, at int, n int, seed long, context long")
-                     .withColumns({"copied": either([c == F.col("context") for c in near]),
+    shared = written(rows.mapInArrow(_places, f"{key}, at int, n int, seed long, context long, known boolean")
+                     .withColumns({"copied": F.col("known") | either([c == F.col("context") for c in near]),
                                    "open": either([c != F.col("context") for c in near])})
-                     .filter("copied or open").drop("context"), "shared-places")
+                     .filter("copied or open").drop("context", "known"), "shared-places")
     copied = shared.filter("copied").select("_id", "_twin", F.col("at").alias("begin"),
                                             (F.col("at") + F.col("n") + PASSAGE - 1).alias("end"))
 
