@@ -30,7 +30,7 @@ SEED = PASSAGE - NEIGHBOURS + 1
 #: Places with equal seeds are compared in one task, up to this many; more are sorted by passage.
 CLASS_PLACES = 20_000
 #: Bytes of text that one task compares.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 
 _RANDOM = np.random.default_rng(20)
 _BYTE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
