@@ -11,14 +11,15 @@ computed on the executors (:mod:`prepkit.functions.distributions`).
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepkit.functions import distributions as D
-from prepkit.functions.names import col, is_atomic, is_floating, is_numeric
+from prepkit.functions.names import col, is_atomic, is_floating, is_integer, is_numeric, nan_to_null
 from prepkit.operators import ordered
 from prepkit.operators.profile import frequency_summary, frequency_table, smallest_values
 
@@ -109,133 +110,178 @@ def distribution_stats(df: DataFrame) -> DataFrame:
             .orderBy("_pos").drop("_pos"))
 
 
+#: Texts that hold more than this share of the rows are coded in place, at most 100 in a column.
+FREQUENT_SHARE = 0.01
+
+
 def encode_columns(df: DataFrame) -> DataFrame:
     """Every column as a number, for model features.
 
     All-null columns are dropped. Numeric and boolean columns become double
     with nulls set to the exact median. Other columns become text (null as
-    ``missing_value``) coded 0..k-1 in code-point order; the codes come from
-    distributed running counts over the distinct texts, joined back.
+    ``missing_value``) coded 0..k-1 in code-point order. Frequent texts get
+    their code from a short list, only the others from a join, so that no task
+    holds all rows with one text.
     """
     fields = [f for f in df.schema.fields if is_atomic(f.dataType)]
-    counts = df.agg(*[F.count(col(f.name)).alias(f"n{i}") for i, f in enumerate(fields)]).collect()[0]
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(col(f.name)).alias(f"n{i}") for i, f in enumerate(fields)]).first()
     keep = [f for i, f in enumerate(fields) if counts[f"n{i}"] > 0]
-    out = df.select(*[col(f.name) for f in keep])
     exprs = {}
     for f in keep:
         if is_numeric_role(f.dataType):
             x = numeric_value(col(f.name), f.dataType)
             _, (med,) = ordered.exact_quantiles(df, x, [0.5])
             exprs[f.name] = F.coalesce(x, F.lit(med).cast("double"))
-    texts = [f for f in keep if not is_numeric_role(f.dataType)]
-    staged = out.select(*[exprs[f.name].alias(f.name) if f.name in exprs
-                          else F.coalesce(category_value(col(f.name), f.dataType), F.lit(MISSING_TEXT)).alias(f.name)
-                          for f in keep])
-    for f in texts:
-        distinct = staged.select(col(f.name).alias("v")).distinct().withColumn("cnt", F.lit(1))
-        ranks = ordered.cumulative_counts(distinct, "v")
-        codes = ranks.select(F.col("v").alias(f"_v_{f.name}"), F.col("cum_before").cast("int").alias(f"_c_{f.name}"))
-        staged = (staged.join(codes, col(f.name) == F.col(f"_v_{f.name}"), "left")
-                  .withColumn(f.name, F.col(f"_c_{f.name}")).drop(f"_v_{f.name}", f"_c_{f.name}"))
-    return staged.select(*[col(f.name) for f in keep])
+        else:
+            exprs[f.name] = F.coalesce(category_value(col(f.name), f.dataType), F.lit(MISSING_TEXT))
+    out = df.select(*[exprs[f.name].alias(f.name) for f in keep])
+    for f in keep:
+        if not is_numeric_role(f.dataType):
+            out = _with_codes(out, f.name, counts["rows"])
+    return out
+
+
+def _with_codes(df: DataFrame, name: str, rows: int) -> DataFrame:
+    """Replace the texts of a column by their places in code-point order."""
+    texts = df.groupBy(col(name).alias("v")).agg(F.count(F.lit(1)).alias("rows"), F.lit(1).alias("cnt"))
+    codes = ordered.cumulative_counts(texts, "v").select("v", "rows", F.col("cum_before").cast("int").alias("code"))
+    frequent = F.col("rows") >= FREQUENT_SHARE * rows
+    found = codes.agg(F.count(F.lit(1)).alias("n"),
+                      F.collect_list(F.when(frequent, F.struct("v", "code"))).alias("frequent")).first()
+    known = F.lit(None).cast("int")
+    for v, code in found["frequent"]:
+        known = F.when(col(name) == F.lit(v), code).otherwise(known)
+    if len(found["frequent"]) == found["n"]:
+        return df.withColumn(name, known)
+    # Coded rows look for a text that is not there, each for its own, so that they stay spread out.
+    sought = F.when(F.col("_known").isNull(), col(name)).otherwise(F.concat(F.lit("\0"), F.xxhash64(*map(col, df.columns))))
+    rest = codes.where(~frequent).select(F.col("v").alias("_v"), F.col("code").alias("_code"))
+    staged = df.withColumn("_known", known).withColumn("_sought", sought)
+    return (staged.join(rest, F.col("_sought") == F.col("_v"), "left")
+            .withColumn(name, F.coalesce("_known", "_code")).select(*map(col, df.columns)))
 
 
 # ------------------------------------------------------------------ pairwise tests
 
+#: A pair of columns to test: table, column, column.
+TablePair = tuple[str, str, str]
+
+
 def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
     return list(itertools.combinations(columns, 2))
 
 
+def _from_smallest(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Numeric columns less their smallest value, so that large ids keep their differences."""
+    types = {c: df.schema[c].dataType for c in columns}
+    row = df.agg(*[F.min(nan_to_null(col(c), t)).alias(f"v{i}") for i, (c, t) in enumerate(types.items())]).first()
+    out = {}
+    for i, (c, t) in enumerate(types.items()):
+        value, low = numeric_value(col(c), t), row[f"v{i}"]
+        if low is None or abs(low) == float("inf"):
+            out[c] = value
+        elif is_integer(t):
+            # A difference beyond the range of long is so large that a double will do.
+            out[c] = F.coalesce(F.try_subtract(col(c).cast("long"), F.lit(low).cast("long")).cast("double"), value - float(low))
+        else:
+            out[c] = value - float(low)
+    return out
+
+
+def _pair_names(spark: SparkSession, pairs: Sequence[TablePair], a: str = "column_a", b: str = "column_b") -> DataFrame:
+    return spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], f"pair int, table_name string, {a} string, {b} string")
+
+
+def _pair_values(tables: Mapping[str, DataFrame], pairs: Sequence[TablePair], second: Callable) -> DataFrame:
+    """(pair, a, b) for every row with both values; ``a`` is a category, ``b`` what ``second`` makes of its column."""
+    parts = []
+    for name, df in tables.items():
+        types = {f.name: f.dataType for f in df.schema.fields}
+        entries = [F.struct(F.lit(i).alias("pair"), category_value(col(a), types[a]).alias("a"),
+                            second(col(b), types[b]).alias("b")) for i, (t, a, b) in enumerate(pairs) if t == name]
+        if entries:
+            parts.append(df.select(F.explode(F.array(*entries)).alias("e")).select("e.*"))
+    return reduce(DataFrame.unionByName, parts).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+
+
+def _pearson(tables: Mapping[str, DataFrame], pairs: Sequence[TablePair]) -> DataFrame:
+    parts = []
+    for name, df in tables.items():
+        mine = [(a, b) for t, a, b in pairs if t == name]
+        if not mine:
+            continue
+        values = _from_smallest(df, sorted({c for p in mine for c in p}))
+        aggs, rows = [], []
+        for i, (a, b) in enumerate(mine):
+            both = values[a].isNotNull() & values[b].isNotNull()
+            x, y = F.when(both, values[a]), F.when(both, values[b])
+            aggs += [F.count(x).alias(f"n{i}"), F.covar_pop(x, y).alias(f"c{i}"), F.stddev_pop(x).alias(f"sx{i}"),
+                     F.stddev_pop(y).alias(f"sy{i}")]
+            n, spread = F.col(f"n{i}"), F.col(f"sx{i}") * F.col(f"sy{i}")
+            r = F.when((n >= 2) & (spread > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"c{i}") / spread)))
+            rows.append(F.struct(F.lit(name).alias("table_name"), F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                                 n.alias("n"), r.alias("r")))
+        parts.append(df.agg(*aggs).select(F.explode(F.array(*rows)).alias("e")).select("e.*"))
+    return reduce(DataFrame.unionByName, parts).select("*", D.pearson_pvalue(F.col("r"), F.col("n")).alias("p_value"))
+
+
 def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """(column_a, column_b, n, r, p_value) over rows where both are non-null.
 
     r is null when a side is constant or fewer than 2 rows remain.
     """
-    spark = df.sparkSession
     if not pairs:
-        return spark.createDataFrame([], "column_a string, column_b string, n bigint, r double, p_value double")
-    types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = numeric_value(col(a), types[a]), numeric_value(col(b), types[b])
-        both = x.isNotNull() & y.isNotNull()
-        xm, ym = F.when(both, x), F.when(both, y)
-        aggs += [F.count(xm).alias(f"n{i}"), F.covar_pop(xm, ym).alias(f"c{i}"),
-                 F.stddev_pop(xm).alias(f"sx{i}"), F.stddev_pop(ym).alias(f"sy{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        n = F.col(f"n{i}")
-        denom = F.col(f"sx{i}") * F.col(f"sy{i}")
-        r = F.when((n >= 2) & (denom > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"c{i}") / denom)))
-        rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.alias("n"), r.alias("r")))
-    stats = wide.select(F.explode(F.array(*rows)).alias("e")).select("e.*")
-    return stats.select("*", D.pearson_pvalue(F.col("r"), F.col("n")).alias("p_value"))
-
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, n bigint, r double, p_value double")
+    return _pearson({"": df}, [("", *p) for p in pairs]).drop("table_name")
 
-def chi_square_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], min_rows: int = 3) -> DataFrame:
-    """(column_a, column_b, n, statistic, dof, p_value) for categorical pairs.
 
-    Only pairs with at least ``min_rows`` complete rows and 2 levels on each
-    side get a row. With 1 degree of freedom, Yates' correction applies.
-    """
-    spark = df.sparkSession
-    schema = "column_a string, column_b string, n bigint, statistic double, dof bigint, p_value double"
-    if not pairs:
-        return spark.createDataFrame([], schema)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    entries = [F.struct(F.lit(i).alias("pair"), category_value(col(a), types[a]).alias("va"),
-                        category_value(col(b), types[b]).alias("vb")) for i, (a, b) in enumerate(pairs)]
-    cells = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-             .where(F.col("va").isNotNull() & F.col("vb").isNotNull())
-             .groupBy("pair", "va", "vb").agg(F.count(F.lit(1)).alias("o")))
-    rows_m = cells.groupBy("pair", "va").agg(F.sum("o").alias("ra"))
-    cols_m = cells.groupBy("pair", "vb").agg(F.sum("o").alias("cb"))
+def _chi_square(tables: Mapping[str, DataFrame], pairs: Sequence[TablePair], min_rows: int) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    cells = _pair_values(tables, pairs, category_value).groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("o"))
+    rows_m = cells.groupBy("pair", "a").agg(F.sum("o").alias("ra"))
+    cols_m = cells.groupBy("pair", "b").agg(F.sum("o").alias("cb"))
     # One row per pair of columns: broadcast, so that no pair's cells meet in one task.
     levels = lambda m, name: m.groupBy("pair").agg(F.count(F.lit(1)).alias(name))
     totals = (cells.groupBy("pair").agg(F.sum("o").alias("n")).join(F.broadcast(levels(rows_m, "la")), "pair")
               .join(F.broadcast(levels(cols_m, "lb")), "pair"))
     # Sum of O^2 / E over observed cells; zero cells add nothing to it.
-    observed = (cells.join(rows_m, ["pair", "va"]).join(cols_m, ["pair", "vb"]).join(F.broadcast(totals), "pair")
+    observed = (cells.join(rows_m, ["pair", "a"]).join(cols_m, ["pair", "b"]).join(F.broadcast(totals), "pair")
                 .withColumn("e", F.col("ra") * F.col("cb") / F.col("n")))
     plain = observed.groupBy("pair").agg((F.sum(F.col("o") * F.col("o") / F.col("e"))).alias("s"))
     # 2 x 2 tables: every cell, zeros included, with Yates' correction.
     small = totals.where((F.col("la") == 2) & (F.col("lb") == 2)).select("pair", "n")
-    grid = (rows_m.join(F.broadcast(small), "pair").join(F.broadcast(cols_m.join(F.broadcast(small.select("pair")), "pair")), "pair")
-            .join(cells, ["pair", "va", "vb"], "left")
+    grid = (rows_m.join(F.broadcast(small), "pair")
+            .join(F.broadcast(cols_m.join(F.broadcast(small.select("pair")), "pair")), "pair")
+            .join(cells, ["pair", "a", "b"], "left")
             .withColumn("e", F.col("ra") * F.col("cb") / F.col("n"))
             .withColumn("d", F.greatest(F.abs(F.coalesce(F.col("o"), F.lit(0)) - F.col("e")) - 0.5, F.lit(0.0))))
     yates = grid.groupBy("pair").agg(F.sum(F.col("d") * F.col("d") / F.col("e")).alias("y"))
-    names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],
-                                  "pair int, column_a string, column_b string")
-    res = (totals.join(F.broadcast(plain), "pair").join(F.broadcast(yates), "pair", "left").join(F.broadcast(names), "pair")
+    res = (totals.join(F.broadcast(plain), "pair").join(F.broadcast(yates), "pair", "left")
+           .join(F.broadcast(_pair_names(spark, pairs)), "pair")
            .where((F.col("n") >= min_rows) & (F.col("la") >= 2) & (F.col("lb") >= 2))
-           .select("column_a", "column_b", "n",
-                   ((F.col("la") - 1) * (F.col("lb") - 1)).cast("bigint").alias("dof"),
+           .select("table_name", "column_a", "column_b", "n",
                    F.when((F.col("la") == 2) & (F.col("lb") == 2), F.col("y"))
-                   .otherwise(F.col("s") - F.col("n")).alias("statistic")))
-    return res.select("column_a", "column_b", "n", "statistic", "dof",
-                      D.chi2_sf(F.col("statistic"), F.col("dof").cast("double")).alias("p_value"))
+                   .otherwise(F.col("s") - F.col("n")).alias("statistic"),
+                   ((F.col("la") - 1) * (F.col("lb") - 1)).cast("bigint").alias("dof")))
+    return res.select("*", D.chi2_sf(F.col("statistic"), F.col("dof").cast("double")).alias("p_value"))
 
 
-def anova_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], min_rows: int = 3) -> DataFrame:
-    """(categorical_column, numeric_column, n, f_statistic, df_between, df_within, p_value).
+def chi_square_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], min_rows: int = 3) -> DataFrame:
+    """(column_a, column_b, n, statistic, dof, p_value) for categorical pairs.
 
-    Each pair is (categorical, numeric). Single-row groups are dropped and at
-    least 2 groups must remain.
+    Only pairs with at least ``min_rows`` complete rows and 2 levels on each
+    side get a row. With 1 degree of freedom, Yates' correction applies.
     """
-    spark = df.sparkSession
-    schema = ("categorical_column string, numeric_column string, n bigint, f_statistic double, "
-              "df_between bigint, df_within bigint, p_value double")
     if not pairs:
-        return spark.createDataFrame([], schema)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    entries = [F.struct(F.lit(i).alias("pair"), category_value(col(g), types[g]).alias("g"),
-                        numeric_value(col(x), types[x]).alias("x")) for i, (g, x) in enumerate(pairs)]
-    complete = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-                .where(F.col("g").isNotNull() & F.col("x").isNotNull()))
-    groups = complete.groupBy("pair", "g").agg(F.count(F.lit(1)).alias("k"), F.avg("x").alias("mean"),
-                                               F.var_pop("x").alias("var"))
+        return df.sparkSession.createDataFrame(
+            [], "column_a string, column_b string, n bigint, statistic double, dof bigint, p_value double")
+    return _chi_square({"": df}, [("", *p) for p in pairs], min_rows).drop("table_name")
+
+
+def _anova(tables: Mapping[str, DataFrame], pairs: Sequence[TablePair], min_rows: int) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    groups = (_pair_values(tables, pairs, numeric_value).groupBy("pair", "a")
+              .agg(F.count(F.lit(1)).alias("k"), F.avg("b").alias("mean"), F.var_pop("b").alias("var")))
     rows_per_pair = groups.groupBy("pair").agg(F.sum("k").alias("n_all"))
     kept = groups.where(F.col("k") > 1)
     grand = kept.groupBy("pair").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("groups"),
@@ -243,22 +289,34 @@ def anova_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], min_rows: int =
     sums = (kept.join(F.broadcast(grand), "pair")
             .groupBy("pair").agg(F.sum(F.col("k") * (F.col("mean") - F.col("gm")) ** 2).alias("ssb"),
                                  F.sum(F.col("k") * F.col("var")).alias("ssw")))
-    names = spark.createDataFrame([(i, g, x) for i, (g, x) in enumerate(pairs)],
-                                  "pair int, categorical_column string, numeric_column string")
-    res = (grand.join(F.broadcast(sums), "pair").join(F.broadcast(rows_per_pair), "pair").join(F.broadcast(names), "pair")
+    res = (grand.join(F.broadcast(sums), "pair").join(F.broadcast(rows_per_pair), "pair")
+           .join(F.broadcast(_pair_names(spark, pairs, "categorical_column", "numeric_column")), "pair")
            .where((F.col("n_all") >= min_rows) & (F.col("groups") >= 2))
-           .select("categorical_column", "numeric_column", "n",
+           .select("table_name", "categorical_column", "numeric_column", "n",
                    (F.col("groups") - 1).cast("bigint").alias("df_between"),
                    (F.col("n") - F.col("groups")).cast("bigint").alias("df_within"), "ssb", "ssw"))
     # Groups without any spread inside them differ beyond all doubt; 0 / 0 stays undefined.
     f = F.when((F.col("ssw") == 0) & (F.col("ssb") > 0), float("inf")).otherwise(
         F.try_divide(F.col("ssb") / F.col("df_between"), F.col("ssw") / F.col("df_within")))
-    return res.select("categorical_column", "numeric_column", "n", f.alias("f_statistic"), "df_between",
+    return res.select("table_name", "categorical_column", "numeric_column", "n", f.alias("f_statistic"), "df_between",
                       "df_within",
                       D.f_sf(f, F.col("df_between").cast("double"), F.col("df_within").cast("double"))
                       .alias("p_value"))
 
 
+def anova_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], min_rows: int = 3) -> DataFrame:
+    """(categorical_column, numeric_column, n, f_statistic, df_between, df_within, p_value).
+
+    Each pair is (categorical, numeric). Single-row groups are dropped and at
+    least 2 groups must remain.
+    """
+    if not pairs:
+        return df.sparkSession.createDataFrame(
+            [], "categorical_column string, numeric_column string, n bigint, f_statistic double, "
+                "df_between bigint, df_within bigint, p_value double")
+    return _anova({"": df}, [("", *p) for p in pairs], min_rows).drop("table_name")
+
+
 def correlation_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: mean |r|, max |r| and count of |r| > 0.8 over defined pairs."""
     pairs = _pairs(columns)
@@ -277,53 +335,68 @@ def correlation_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     "_pos").orderBy("_pos").drop("_pos"))
 
 
-def association_tests(df: DataFrame, min_rows: int = 3) -> DataFrame:
-    """Every unordered column pair tested once by the test its types call for.
+def association_tests(tables: Mapping[str, DataFrame], min_rows: int = 3) -> DataFrame:
+    """Every unordered column pair within a table tested once by the test its types call for.
 
-    Rows: (column_a, column_b, test, p_value, r). For ANOVA, column_a is the
-    categorical column.
+    Rows: (table_name, column_a, column_b, test, p_value, r). For ANOVA, column_a
+    is the categorical column. All tables share the aggregates of each test.
     """
-    fields = [f for f in df.schema.fields if is_atomic(f.dataType)]
-    num = [f.name for f in fields if is_numeric_role(f.dataType)]
-    cat = [f.name for f in fields if not is_numeric_role(f.dataType)]
-    pear = (pearson_pairs(df, _pairs(num)).where(F.col("n") >= min_rows)
-            .select("column_a", "column_b", F.lit("pearson").alias("test"), "p_value", "r"))
-    chi = chi_square_pairs(df, _pairs(cat), min_rows).select(
-        "column_a", "column_b", F.lit("chi_square").alias("test"), "p_value", F.lit(None).cast("double").alias("r"))
-    an = anova_pairs(df, [(g, x) for g in cat for x in num], min_rows).select(
-        F.col("categorical_column").alias("column_a"), F.col("numeric_column").alias("column_b"),
-        F.lit("anova").alias("test"), "p_value", F.lit(None).cast("double").alias("r"))
-    return pear.unionByName(chi).unionByName(an)
-
-
-def target_stats_score(df: DataFrame, threshold: float = 0.05, weight: float = 1.0, top: int | None = 5,
-                       min_abs_r: float = 0.2) -> DataFrame:
-    """Score each column as a likely prediction target from significant tests.
+    numeric: list[TablePair] = []
+    categorical: list[TablePair] = []
+    mixed: list[TablePair] = []
+    for t, df in tables.items():
+        fields = [f for f in df.schema.fields if is_atomic(f.dataType)]
+        num = [f.name for f in fields if is_numeric_role(f.dataType)]
+        cat = [f.name for f in fields if not is_numeric_role(f.dataType)]
+        numeric += [(t, *p) for p in _pairs(num)]
+        categorical += [(t, *p) for p in _pairs(cat)]
+        mixed += [(t, g, x) for g in cat for x in num]
+    none = F.lit(None).cast("double").alias("r")
+    parts = []
+    if numeric:
+        parts.append(_pearson(tables, numeric).where(F.col("n") >= min_rows)
+                     .select("table_name", "column_a", "column_b", F.lit("pearson").alias("test"), "p_value", "r"))
+    if categorical:
+        parts.append(_chi_square(tables, categorical, min_rows)
+                     .select("table_name", "column_a", "column_b", F.lit("chi_square").alias("test"), "p_value", none))
+    if mixed:
+        parts.append(_anova(tables, mixed, min_rows)
+                     .select("table_name", F.col("categorical_column").alias("column_a"),
+                             F.col("numeric_column").alias("column_b"), F.lit("anova").alias("test"), "p_value", none))
+    if not parts:
+        return next(iter(tables.values())).sparkSession.createDataFrame(
+            [], "table_name string, column_a string, column_b string, test string, p_value double, r double")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rank_targets(tables: Mapping[str, DataFrame], threshold: float = 0.05, weight: float = 1.0, top: int | None = 5,
+                 min_abs_r: float = 0.2) -> DataFrame:
+    """Score the columns of each table as likely prediction targets from significant tests.
 
     A chi-square or ANOVA with p < threshold adds ``weight``; a Pearson test
     with p < threshold and |r| > 0.2 adds weight * |r|. With k such tests
     among C columns: (sum / k) * (1 + min(1, k / max(1, C - 1))), else 0.
-    Returns the ``top`` scores, ties to the smaller name, with a position.
+    Returns the ``top`` scores of each table, ties to the smaller name, with a position.
     """
-    fields = [f.name for f in df.schema.fields if is_atomic(f.dataType)]
-    c_count = len(fields)
-    tests = association_tests(df)
-    sig = tests.where(F.col("p_value") < threshold)
-    gain = (F.when(F.col("test") == "pearson",
-                   F.when(F.abs("r") > min_abs_r, F.lit(weight) * F.abs("r")))
+    gain = (F.when(F.col("test") == "pearson", F.when(F.abs("r") > min_abs_r, F.lit(weight) * F.abs("r")))
             .otherwise(F.lit(weight)))
-    scored = sig.select("column_a", "column_b", gain.alias("g")).where(F.col("g").isNotNull())
-    both = (scored.select(F.col("column_a").alias("column_name"), "g")
-            .unionByName(scored.select(F.col("column_b").alias("column_name"), "g")))
-    agg = both.groupBy("column_name").agg(F.sum("g").alias("s"), F.count(F.lit(1)).alias("k"))
-    spark = df.sparkSession
-    names = spark.createDataFrame([(c,) for c in fields], "column_name string")
+    scored = (association_tests(tables).where(F.col("p_value") < threshold)
+              .select("table_name", F.explode(F.array("column_a", "column_b")).alias("column_name"), gain.alias("g"))
+              .where(F.col("g").isNotNull()))
+    agg = scored.groupBy("table_name", "column_name").agg(F.sum("g").alias("s"), F.count(F.lit(1)).alias("k"))
+    columns = [(t, f.name, float(max(1, len(fields) - 1))) for t, df in tables.items()
+               for fields in [[f for f in df.schema.fields if is_atomic(f.dataType)]] for f in fields]
+    names = next(iter(tables.values())).sparkSession.createDataFrame(columns, "table_name string, column_name string, others double")
     score = F.when(F.coalesce(F.col("k"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
-        (F.col("s") / F.col("k")) * (1 + F.least(F.lit(1.0), F.col("k") / F.lit(float(max(1, c_count - 1))))))
-    # One row per column: a global window over this small frame is safe.
-    w = Window.orderBy(F.col("score").desc(), F.col("column_name").asc())
-    ranked = (names.join(agg, "column_name", "left").select("column_name", score.alias("score"))
+        (F.col("s") / F.col("k")) * (1 + F.least(F.lit(1.0), F.col("k") / F.col("others"))))
+    w = Window.partitionBy("table_name").orderBy(F.col("score").desc(), F.col("column_name").asc())
+    ranked = (names.join(agg, ["table_name", "column_name"], "left").select("table_name", "column_name", score.alias("score"))
               .withColumn("position", F.row_number().over(w).cast("int")))
     if top is not None:
         ranked = ranked.where(F.col("position") <= top)
-    return ranked.orderBy("position")
+    return ranked.orderBy("table_name", "position")
+
+
+def target_stats_score(df: DataFrame, **options) -> DataFrame:
+    """The ranking of :func:`rank_targets` for one table."""
+    return rank_targets({"": df}, **options).drop("table_name")
