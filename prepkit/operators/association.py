@@ -124,38 +124,48 @@ def encode_columns(df: DataFrame) -> DataFrame:
     holds all rows with one text.
     """
     fields = [f for f in df.schema.fields if is_atomic(f.dataType)]
-    counts = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(col(f.name)).alias(f"n{i}") for i, f in enumerate(fields)]).first()
-    keep = [f for i, f in enumerate(fields) if counts[f"n{i}"] > 0]
-    exprs = {}
-    for f in keep:
-        if is_numeric_role(f.dataType):
-            x = numeric_value(col(f.name), f.dataType)
-            _, (med,) = ordered.exact_quantiles(df, x, [0.5])
-            exprs[f.name] = F.coalesce(x, F.lit(med).cast("double"))
-        else:
-            exprs[f.name] = F.coalesce(category_value(col(f.name), f.dataType), F.lit(MISSING_TEXT))
-    out = df.select(*[exprs[f.name].alias(f.name) for f in keep])
-    for f in keep:
+    values = {f.name: (numeric_value if is_numeric_role(f.dataType) else category_value)(col(f.name), f.dataType) for f in fields}
+    counts = df.agg(F.count(F.lit(1)).alias("rows"),
+                    *[F.count(col(f.name)).alias(f"n{i}") for i, f in enumerate(fields)],
+                    *[F.count(v).alias(f"v{i}") for i, v in enumerate(values.values())]).first()
+    keep, texts = [], []
+    for i, f in enumerate(fields):
+        if not counts[f"n{i}"]:
+            continue
+        value = values[f.name]
         if not is_numeric_role(f.dataType):
-            out = _with_codes(out, f.name, counts["rows"])
+            texts.append(f.name)
+            value = F.coalesce(value, F.lit(MISSING_TEXT))
+        elif counts[f"v{i}"] < counts["rows"]:
+            _, (median,) = ordered.exact_quantiles(df, value, [0.5])
+            value = F.coalesce(value, F.lit(median).cast("double"))
+        keep.append(value.alias(f.name))
+    out = df.select(*keep)
+    if not texts:
+        return out
+    frequent = F.when(F.col("rows") >= FREQUENT_SHARE * counts["rows"], F.col("v"))
+    found = (out.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), col(c).alias("v")) for c in texts])).alias("e"))
+             .groupBy("e.c", "e.v").agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy("c").agg(F.count(F.lit(1)).alias("n"), F.collect_list(frequent).alias("frequent")).collect())
+    for row in found:
+        out = _with_codes(out, row["c"], sorted(row["frequent"], key=str.encode), row["n"])
     return out
 
 
-def _with_codes(df: DataFrame, name: str, rows: int) -> DataFrame:
+def _with_codes(df: DataFrame, name: str, frequent: list[str], distinct: int) -> DataFrame:
     """Replace the texts of a column by their places in code-point order."""
-    texts = df.groupBy(col(name).alias("v")).agg(F.count(F.lit(1)).alias("rows"), F.lit(1).alias("cnt"))
-    codes = ordered.cumulative_counts(texts, "v").select("v", "rows", F.col("cum_before").cast("int").alias("code"))
-    frequent = F.col("rows") >= FREQUENT_SHARE * rows
-    found = codes.agg(F.count(F.lit(1)).alias("n"),
-                      F.collect_list(F.when(frequent, F.struct("v", "code"))).alias("frequent")).first()
+    codes, rest = dict(zip(frequent, range(distinct))), None
+    if len(frequent) < distinct:
+        texts = df.select(col(name).alias("_v")).distinct().withColumn("cnt", F.lit(1))
+        rest = ordered.cumulative_counts(texts, "_v").select("_v", F.col("cum_before").cast("int").alias("_code"))
+        codes = {r["_v"]: r["_code"] for r in rest.where(F.col("_v").isin(frequent)).collect()} if frequent else {}
     known = F.lit(None).cast("int")
-    for v, code in found["frequent"]:
+    for v, code in codes.items():
         known = F.when(col(name) == F.lit(v), code).otherwise(known)
-    if len(found["frequent"]) == found["n"]:
+    if rest is None:
         return df.withColumn(name, known)
     # Coded rows look for a text that is not there, each for its own, so that they stay spread out.
     sought = F.when(F.col("_known").isNull(), col(name)).otherwise(F.concat(F.lit("\0"), F.xxhash64(*map(col, df.columns))))
-    rest = codes.where(~frequent).select(F.col("v").alias("_v"), F.col("code").alias("_code"))
     staged = df.withColumn("_known", known).withColumn("_sought", sought)
     return (staged.join(rest, F.col("_sought") == F.col("_v"), "left")
             .withColumn(name, F.coalesce("_known", "_code")).select(*map(col, df.columns)))

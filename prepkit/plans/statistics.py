@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.operators import association as A
 from prepkit.operators import profile as P
+from prepkit.operators import target as TG
+from prepkit.session import job_dir
 from prepkit.sources.tables import read_table
 
 METERING_TABLES = ("tariffs", "tariff_bands", "sites", "meters", "readings", "forecasts", "inspections")
@@ -117,67 +120,44 @@ def readings_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ target candidates
 
-def _encoded_meters(spark: SparkSession, data_dir: str):
-    meters = read_table(spark, data_dir, "meters")
-    encoded = A.encode_columns(meters).cache()
-    kinds = {f.name: A.is_numeric_role(f.dataType) for f in meters.schema.fields}
-    numeric = [c for c in encoded.columns if kinds.get(c)]
-    categorical = [c for c in encoded.columns if not kinds.get(c)]
-    return meters, encoded, numeric, categorical
-
-
 def meter_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean mutual information of each meters column with every other column."""
-    from prepkit.operators import target as TG
-
-    _, encoded, numeric, _ = _encoded_meters(spark, data_dir)
-    return TG.mutual_information(encoded, numeric)
+    meters = TG.EncodedTable(read_table(spark, data_dir, "meters"))
+    return meters.finish(meters.mutual_information())
 
 
 def meter_predictive_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated power of each meters column alone to predict the others."""
-    from prepkit.operators import target as TG
-
-    _, encoded, numeric, categorical = _encoded_meters(spark, data_dir)
-    return TG.predictive_power(encoded, numeric, categorical)
-
-
-def _forest_rows(spark: SparkSession, data_dir: str):
-    from prepkit.operators import target as TG
-
-    meters, encoded, numeric, categorical = _encoded_meters(spark, data_dir)
-    levels = {r["column_name"]: r["n_unique"] for r in A.distribution_stats(meters).collect()}
-    return TG.forest_scores(encoded, categorical, levels)
+    meters = TG.EncodedTable(read_table(spark, data_dir, "meters"))
+    return meters.finish(meters.predictive_power())
 
 
 def meter_target_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated score of a forest predicting each meters column from all others."""
-    rows = [(c, s) for c, s, _, _ in _forest_rows(spark, data_dir)]
-    return spark.createDataFrame(rows, "column_name string, mean_cv_score_as_target double")
+    meters = TG.EncodedTable(read_table(spark, data_dir, "meters"))
+    return meters.finish(meters.forests().select("column_name", "mean_cv_score_as_target"))
 
 
 def meter_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed and non-zero importances of the other columns in each column's forest."""
-    rows = [(c, g, k) for c, _, g, k in _forest_rows(spark, data_dir)]
-    return spark.createDataFrame(rows, "column_name string, gini_importance_sum_from_others double, "
-                                       "num_nonzero_importances_from_others bigint")
+    meters = TG.EncodedTable(read_table(spark, data_dir, "meters"))
+    return meters.finish(meters.forests().drop("mean_cv_score_as_target"))
 
 
 def meter_target_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 target-candidate features per meters column."""
-    from prepkit.operators import target as TG
-
-    meters, encoded, numeric, categorical = _encoded_meters(spark, data_dir)
-    dist = A.distribution_stats(meters)
-    levels = {r["column_name"]: r["n_unique"] for r in dist.collect()}
-    mi = TG.mutual_information(encoded, numeric)
-    corr = A.correlation_summary(encoded, encoded.columns)
-    power = TG.predictive_power(encoded, numeric, categorical)
-    forest = spark.createDataFrame(TG.forest_scores(encoded, categorical, levels),
-                                   "column_name string, mean_cv_score_as_target double, "
-                                   "gini_importance_sum_from_others double, num_nonzero_importances_from_others bigint")
-    out = (dist.join(mi, "column_name", "left").join(corr, "column_name", "left")
-           .join(power, "column_name", "left").join(forest, "column_name", "left")
-           .withColumn("cv_score_diff_as_target_vs_feature",
-                       F.col("mean_cv_score_as_target") - F.col("mean_cv_score_as_feature")))
-    return out.fillna(0)
+    return TG.target_features({"meters": read_table(spark, data_dir, "meters")}).drop("table_name")
+
+
+def delivered_table_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a target model to the labelled columns, save it, and find the target of every delivered table with it.
+
+    The model is kept in the job's folder, where ``PipelineModel.load`` finds it
+    for :func:`prepkit.operators.target.detect_targets` on other tables.
+    """
+    tables = {t: read_table(spark, data_dir, t) for t in METERING_TABLES}
+    tables = {t: df for t, df in tables.items() if not df.isEmpty()}
+    features = TG.target_features(tables)
+    path = f"{job_dir(spark, 'models', data_dir)}/targets"
+    TG.fit_target_model(features, read_table(spark, data_dir, "column_labels")).write().overwrite().save(path)
+    return TG.detect_targets(tables, PipelineModel.load(path), features)

@@ -7,7 +7,10 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -84,3 +87,15 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     base = (spark.conf.get("spark.prepkit.workDir", None) or spark.conf.get("spark.checkpoint.dir", None)
             or checkpoint_dir(spark))
     return f"{base.rstrip('/')}/prepkit/{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def side_by_side(jobs: Sequence[Callable], at_once: int = 4) -> list:
+    """The results of ``jobs``, several of which run at a time.
+
+    For jobs too small to fill a cluster by themselves. The first error is raised.
+    """
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPool(min(at_once, len(jobs))) as pool:
+        waiting = [pool.apply_async(inheritable_thread_target(job)) for job in jobs]
+        return [w.get() for w in waiting]
