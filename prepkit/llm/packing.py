@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ END_OF_TEXT = 2
 #: How the vocabulary's byte-pair encoding first splits a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space so long that the split pattern, which steps back through it, would give up.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
+
 #: Pieces of one length are ranked in buckets of about this many.
 BUCKET_ROWS = 100_000
 
@@ -39,6 +43,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """A function that gives a text's token ids. Names of special tokens are ordinary text."""
+    whole = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    space = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, begin = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last space belongs to the word behind it
+            ids += whole.encode_ordinary(text[begin:run.start()]) + space.encode_ordinary(text[run.start():end])
+            begin = end
+        return ids + whole.encode_ordinary(text[begin:])
+
+    return encode
+
+
 def token_pieces(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", doc_id: str = "doc_id",
                  length: int = SEQUENCE_LENGTH, with_ids: bool = False) -> DataFrame:
     """Every text as token ids with an end mark, in pieces of at most ``length``.
@@ -49,11 +69,11 @@ def token_pieces(documents: DataFrame, ranks: dict[bytes, int], text: str = "tex
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encode = text_encoder(shared.value)
         for batch in batches:
             source, piece, start, size, crc, kept = [], [], [], [], [], []
             for k, value in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(value.as_py() or ""), END_OF_TEXT], "<u4")
+                ids = np.array([*encode(value.as_py() or ""), END_OF_TEXT], "<u4")
                 begin, number = 0, 0
                 while begin < len(ids):
                     end = begin + ((len(ids) - begin) % length or length)
@@ -182,7 +202,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
 def pack_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", doc_id: str = "doc_id",
                    length: int = SEQUENCE_LENGTH, with_ids: bool = False) -> DataFrame:
-    """Every document's pieces with their places in sequences of at most ``length`` tokens."""
+    """Every document's pieces with their places in sequences of at most ``length`` tokens.
+
+    Null and empty texts are packed as an end mark alone; repeated rows are packed each.
+    """
     return pack(written(token_pieces(documents, ranks, text, doc_id, length, with_ids), "pieces"), length)
 
 
