@@ -9,6 +9,7 @@ within r. Those are ranked by the vectors themselves.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,8 +77,8 @@ def learn_codes(vectors: np.ndarray, length: float, k: int, seed: int = 5) -> Bi
     return codes
 
 
-def codes_within(radius: int, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Which codes (columns) lie within ``radius`` bits of which queries (rows).
+def codes_within(radius: int, queries: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of a query and a code that differ in at most ``radius`` bits, by query.
 
     For each byte of the codes there is an index from its values to a bitmap of
     rows; the bitmaps of all values close enough to the query's are united.
@@ -98,34 +99,47 @@ def codes_within(radius: int, queries: np.ndarray, codes: np.ndarray) -> np.ndar
     bits = np.zeros(len(query), np.uint16)
     for k in range(n_bytes):
         bits += np.bitwise_count(queries[query, k] ^ codes[row, k])
-    within = np.zeros((len(queries), len(codes)), bool)
-    within[query, row] = bits <= radius
-    return within
+    return query[bits <= radius], row[bits <= radius]
+
+
+def probe(radius: int, k: int, queries: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each query's place with the codes found for it.
+
+    A query that finds fewer than ``k`` codes probes further out, until it has
+    as many or there are no more.
+    """
+    waiting, k = np.arange(len(queries)), min(k, len(codes))
+    while len(waiting):
+        query, row = codes_within(radius, queries[waiting], codes)
+        ends = np.searchsorted(query, np.arange(len(waiting) + 1))
+        enough = np.diff(ends) >= k
+        for at in np.flatnonzero(enough):
+            yield waiting[at], row[ends[at]:ends[at + 1]]
+        waiting, radius = waiting[~enough], radius + codes.shape[1]
 
 
 def _search(codes: BinaryCodes, k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
-    """The ``k`` best rows of one block for each query of one block."""
-    found = []
+    """The ``k`` best rows of one block for each query of one block, among those that probing finds."""
+    found = [[], [], []]
     if len(rows) and len(queries):
         ids, vectors = rows["id"].to_numpy(), _matrix(rows)
         row_codes = codes.encode(vectors, False)
+        wanted = k + int(np.unique(ids, return_counts=True)[1].max())  # a query's own rows do not count
         for begin in range(0, len(queries), 256):
             part = queries.slice(begin, 256)
             query_ids, query_vectors = part["id"].to_numpy(), _matrix(part)
-            within = codes_within(codes.radius, codes.encode(query_vectors, True), row_codes)
-            within[within.sum(axis=1) <= k] = True
-            near = np.where(within & (ids[None, :] != query_ids[:, None]), query_vectors @ vectors.T, -np.inf)
-            last = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-            query, row = np.nonzero((near >= last[:, None] - 1e-9 * codes.length ** 2) & (near > -np.inf))
-            score = np.concatenate([(query_vectors[query[i:i + 65536]] * vectors[row[i:i + 65536]]).sum(axis=1)
-                                    for i in range(0, len(query), 65536)] or [np.empty(0)])
-            order = np.lexsort((ids[row], -score, query))
-            query, row, score = query[order], row[order], score[order]
-            place = np.arange(len(query)) - np.searchsorted(query, query)
-            best = place < k
-            found.append(pa.table({"query_id": query_ids[query[best]], "vec_id": ids[row[best]], "score": score[best]}))
-    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-    return pa.concat_tables(found) if found else schema.empty_table()
+            for at, near in probe(codes.radius, wanted, codes.encode(query_vectors, True), row_codes):
+                near = near[ids[near] != query_ids[at]]
+                score = vectors[near] @ query_vectors[at]
+                if len(near) > k:  # rounding may differ from the exact sums below
+                    near = near[score >= np.partition(score, -k)[-k] - 1e-9 * codes.length ** 2]
+                score = (vectors[near] * query_vectors[at]).sum(axis=1)
+                best = np.lexsort((ids[near], -score))[:k]
+                found[0].append(np.full(len(best), query_ids[at]))
+                found[1].append(ids[near[best]])
+                found[2].append(score[best])
+    columns = [np.concatenate([np.empty(0, kind), *parts]) for kind, parts in zip((np.int64, np.int64, np.float64), found, strict=True)]
+    return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
