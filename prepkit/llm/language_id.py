@@ -22,7 +22,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 
 #: Most documents of one language that the network is trained on.
-MAX_PER_LANGUAGE = 1500
+MAX_PER_LANGUAGE = 200
 
 
 @dataclass
@@ -117,23 +117,20 @@ def fit_language_network(labelled: DataFrame, text: str = "text", lang: str = "l
                          max_per_language: int = MAX_PER_LANGUAGE) -> ByteNetwork | None:
     """Train on at most about ``max_per_language`` documents of each language, chosen by a hash.
 
-    From each one, three windows spread over the text are taken. Without a
-    labelled text the result is None.
+    All windows of their whole texts take part. Without a labelled text the
+    result is None.
     """
     known = labelled.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")
                             ).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rate = F.lit(0.0)
     for row in labelled.groupBy(F.col(lang).alias("lang")).count().filter("lang is not null").collect():
         rate = F.when(F.col("lang") == row["lang"], min(1.0, max_per_language / row["count"])).otherwise(rate)
-    parts = F.array(*(F.substring(F.col("text"), (F.length("text") * share / 4).cast("int") + F.lit(1), F.lit(WINDOW))
-                      for share in (0, 1, 3)))
     sample = (known.filter(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 20)) < rate * (1 << 20))
-              .select("id", "lang", F.explode(F.array_distinct(parts)).alias("part"))
-              .filter(F.col("part").rlike(r"\p{L}")).toArrow().sort_by([("id", "ascending"), ("part", "ascending")]))
+              .toArrow().sort_by([("id", "ascending"), ("text", "ascending")]))
     if not len(sample):
         return None
     languages = sorted(set(sample["lang"].to_pylist()))
-    windows, owner, _ = cut_windows(*utf8(sample["part"].combine_chunks()))
+    windows, owner, _ = cut_windows(*utf8(sample["text"].combine_chunks()))
     targets = np.array([languages.index(x) for x in sample["lang"].to_pylist()])[owner]
     return train(windows, targets, languages)
 
