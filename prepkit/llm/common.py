@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepkit.functions.names import col
 from prepkit.session import work_dir
 
 #: Maps A-Z to a-z and leaves every other byte alone.
@@ -32,6 +33,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns of each row, whatever their names. Columns with maps count as their JSON text."""
+    return F.xxhash64(*(F.to_json(F.struct(col(f.name))) if "map<" in f.dataType.simpleString() else col(f.name)
+                        for f in df.schema))
+
+
 def remainder(doc_id: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``; a null id gives 0."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % divisor, F.lit(0))

@@ -2,8 +2,9 @@
 
 Numbers, names and units become typed placeholders, so a question that was only
 given new values keeps its template. Documents and benchmark items are joined on
-hashes of template windows; where most of an item's windows turn up, the values
-in its slots are compared: each value has to be replaced by one and the same.
+hashes of template windows. Wherever most of an item's windows stand together,
+the values in its slots are compared: each has to be replaced by one and the
+same, and different ones by different ones.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.llm.common import table, written
+from prepkit.llm.common import row_hash, table, written
 
 #: Words in a template window, and the share of an item's windows that a leak has.
 WINDOW = 5
@@ -20,6 +21,15 @@ MIN_COVERAGE = 0.8
 #: Share of an item's distinct slot values that may be counted on to be replaced alike.
 MIN_CONSISTENCY = 0.8
 
+#: Different values may by chance get the same new one. This share of them has to stay apart.
+MIN_DISTINCT = 0.6
+
+#: Share of an item's windows that have to stand together for its slots to be compared there.
+MIN_TOGETHER = 0.5
+
+#: Words that may be added or left out within a use of an item.
+MAX_DRIFT = 2
+
 #: Benchmark windows are broadcast up to this many (about 50 MB), else joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 1_000_000
 
@@ -93,7 +103,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "tex
     ``row`` is a hash of the document's columns; ``coverage`` the share of the
     item's distinct template windows found in the document; ``n_slots`` how many
     of its slots could be compared and ``consistency`` how far each slot value
-    has one counterpart (1 without slots). Null and empty texts neither leak nor
+    has one counterpart (1 without slots). A document may use an item's template
+    several times; the use that agrees best counts. Null and empty texts neither leak nor
     are leaked. Repeated rows give one row, and so do benchmark items of equal
     text, under the smallest id.
     """
@@ -108,38 +119,61 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "tex
     if windows.count() <= MAX_BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
 
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(*documents.columns).alias("row"),
+    rows = documents.select(F.col(doc_id).alias("doc_id"), row_hash(documents).alias("row"),
                             F.col(text).alias("text"))
     found = (rows.select("doc_id", "row", question_words(F.col("text")).alias("words"))
              .select("doc_id", "row", template("words").alias("template"))
              .select("doc_id", "row", F.posexplode(template_windows("template")).alias("at", "window"))
              .join(windows, "window")
-             .groupBy("doc_id", "row", "item_id", "window", "n_windows").agg(F.min(F.col("at") - F.col("item_at")).alias("shift"))
-             .groupBy("doc_id", "row", "item_id", "n_windows")
-             .agg((F.count("*") / F.col("n_windows")).alias("coverage"), F.mode("shift", True).alias("shift"))
+             .select("doc_id", "row", "item_id", "window", "n_windows").distinct()
+             .groupBy("doc_id", "row", "item_id", "n_windows").agg((F.count("*") / F.col("n_windows")).alias("coverage"))
              .filter(F.col("coverage") >= min_coverage))
     found = written(found.drop("n_windows"), "benchmark-candidates")
 
     texts = rows.join(found.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
-    texts = (texts.select("row", question_words(F.col("text")).alias("words"))
-             .withColumn("template", template("words")))
+    texts = written(texts.select("row", question_words(F.col("text")).alias("words"))
+                    .withColumn("template", template("words")), "benchmark-texts")
+    uses = item_uses(texts, windows)
     places = F.sequence(F.lit(0), F.size("item_words") - 1)
     pairs = F.transform(places, lambda k: F.struct(
         F.get("item_template", k).alias("kind"), F.get("item_words", k).alias("item"),
         F.get("template", k + F.col("shift")).alias("doc_kind"), F.get("words", k + F.col("shift")).alias("doc")))
     slots = F.filter(pairs, lambda p: p["kind"].isin(NAME, NUMBER, UNIT) & p["kind"].eqNullSafe(p["doc_kind"]))
-    compared = (found.join(texts, "row").join(items, "item_id").withColumn("slots", slots)
-                .withColumn("consistency", F.when(F.size("slots") == 0, 1.0).otherwise(
-                    F.size(F.array_distinct("slots.item")) / F.size(F.array_distinct("slots")))))
-    return (compared.filter(F.col("consistency") >= MIN_CONSISTENCY)
-            .select("doc_id", "item_id", "coverage", F.size("slots").alias("n_slots"), "consistency", "row"))
+    share = lambda values: F.when(F.size("slots") == 0, 1.0).otherwise(
+        F.size(F.array_distinct(values)) / F.size(F.array_distinct("slots")))
+    best = (uses.join(texts, "row").join(items, "item_id").select("row", "item_id", slots.alias("slots"))
+            .select("row", "item_id", F.size("slots").alias("n_slots"), share("slots.item").alias("consistency"),
+                    share("slots.doc").alias("distinct"))
+            .filter((F.col("consistency") >= MIN_CONSISTENCY) & (F.col("distinct") >= MIN_DISTINCT))
+            .groupBy("row", "item_id").agg(F.max(F.struct("consistency", "n_slots")).alias("use")))
+    return (found.join(best, ["row", "item_id"])
+            .select("doc_id", "item_id", "coverage", "use.n_slots", "use.consistency", "row"))
+
+
+def item_uses(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """``row``, ``item_id`` and ``shift`` (from the item's places to the text's) of each use of an item in a text.
+
+    The windows of a use lie on one diagonal, or on a few side by side where
+    words were added or left out. Each diagonal that holds a good part of them
+    is a row of its own.
+    """
+    found = (texts.select("row", F.posexplode(template_windows("template")).alias("at", "window"))
+             .join(windows, "window")
+             .select("row", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift"), "window").distinct())
+    near = F.explode(F.sequence(F.lit(-MAX_DRIFT), F.lit(MAX_DRIFT))).alias("drift")
+    return (found.select("row", "item_id", "n_windows", "window", "shift", near)
+            .groupBy("row", "item_id", "n_windows", (F.col("shift") + F.col("drift")).alias("shift"), "window")
+            .agg(F.max(F.when(F.col("drift") == 0, 1).otherwise(0)).alias("own"))
+            .groupBy("row", "item_id", "n_windows", "shift").agg(F.count("*").alias("all"), F.sum("own").alias("own"))
+            .filter((F.col("all") >= MIN_TOGETHER * F.col("n_windows")) & (F.col("own") * 3 >= F.col("all")))
+            .select("row", "item_id", "shift"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``documents`` that hold no benchmark item, unchanged."""
-    leaks = benchmark_leaks(documents, benchmark, text, doc_id).select(F.col("row").alias("_row")).distinct()
-    return (documents.withColumn("_row", F.xxhash64(*documents.columns))
-            .join(leaks, "_row", "left_anti").select(*documents.columns))
+    leaks = benchmark_leaks(documents, benchmark, text, doc_id).select("row").distinct()
+    return (documents.select(F.struct("*").alias("document"), row_hash(documents).alias("row"))
+            .join(leaks, "row", "left_anti").select("document.*"))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, text: str = "text", doc
 
 
 def text_quality(text: Column, weights: np.ndarray | None) -> Column:
-    """The classifier's probability that each text is good; 0.5 without a classifier."""
+    """The classifier's probability that each text is good; 0.5 without a classifier.
+
+    A null text is judged like an empty one.
+    """
     if weights is None:
         return F.lit(0.5)
 
@@ -78,12 +81,12 @@ def text_quality(text: Column, weights: np.ndarray | None) -> Column:
     return judged(text)
 
 
-def site_posteriors(judged: DataFrame) -> DataFrame:
-    """Share of good documents by host and path, shrunk towards the parent.
+def site_evidence(judged: DataFrame) -> DataFrame:
+    """Documents and good ones by path (``n``, ``good``) and by host, with the priors that they are drawn to.
 
     ``judged`` has ``host``, ``path`` and ``own`` (a probability). The strength
-    of each prior comes from how much the sites of that level really differ:
-    the less they do, the more a site is drawn to its parent.
+    of each prior, in documents, comes from how much the sites of that level
+    really differ: the less they do, the more a site is drawn to its parent.
     """
     paths = written(judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("own").alias("good")), "sites")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
@@ -98,9 +101,8 @@ def site_posteriors(judged: DataFrame) -> DataFrame:
                         F.sum(parent * (1 - parent)).alias("noise"), F.sum(n).alias("n")).first()
         spread = max(0.0, (fit["between"] or 0) - (fit["noise"] or 0)) / max(fit["n"] or 0, 1)
         strength[level] = min(1e4, max(1.0, prior * (1 - prior) / max(spread, 1e-9) - 1))
-    host = (F.col("host_good") + strength["host"] * prior) / (F.col("host_n") + strength["host"])
-    return both.select("host", "path", F.lit(prior).alias("prior"), host.alias("host_good"),
-                       ((F.col("good") + strength["path"] * host) / (F.col("n") + strength["path"])).alias("path_good"))
+    return both.withColumns({"prior": F.lit(prior), "host_strength": F.lit(strength["host"]),
+                             "path_strength": F.lit(strength["path"])})
 
 
 def _log_odds(share: Column) -> Column:
@@ -109,24 +111,36 @@ def _log_odds(share: Column) -> Column:
 
 
 def _judged(documents: DataFrame, own: Column, host: Column, path: Column) -> DataFrame:
-    """Every row as the struct ``row``, with its verdict as the struct ``quality``."""
-    rows = documents.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"), own.alias("own"))
-    sites = written(site_posteriors(rows.select("host", "path", "own")), "site-quality")
-    sites = sites.select(F.col("host").alias("site_host"), F.col("path").alias("site_path"),
-                         F.struct(F.col("host_good").alias("host"), F.col("path_good").alias("path"), "prior").alias("site"))
-    joined = rows.join(sites, F.col("host").eqNullSafe(F.col("site_host")) & F.col("path").eqNullSafe(F.col("site_path")))
-    odds = _log_odds(F.col("own")) + _log_odds(F.col("site.path")) - _log_odds(F.col("site.prior"))
+    """Every row as the struct ``row``, with its verdict as the struct ``quality``.
+
+    Rows are written with their own probability, so that each text is judged once.
+    """
+    rows = written(documents.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"), own.alias("own")),
+                   "judged-texts")
+    sites = written(site_evidence(rows.select("host", "path", "own")), "site-quality")
+    sites = sites.select(F.struct("*").alias("site"))
+    joined = rows.join(sites, F.col("host").eqNullSafe(F.col("site.host")) & F.col("path").eqNullSafe(F.col("site.path")))
+
+    def others(good: str, n: str, strength: str, prior: Column) -> Column:
+        """The shrunk share of good ones among all other documents."""
+        known = F.greatest(F.lit(0.0), F.col(good) - F.col("own"))
+        return (known + F.col(strength) * prior) / (F.col(n) - 1 + F.col(strength))
+
+    of_host = others("site.host_good", "site.host_n", "site.host_strength", F.col("site.prior"))
+    joined = joined.withColumn("of_host", of_host)
+    joined = joined.withColumn("of_path", others("site.good", "site.n", "site.path_strength", F.col("of_host")))
+    odds = _log_odds(F.col("own")) + _log_odds(F.col("of_path")) - _log_odds(F.col("site.prior"))
     score = 1 / (1 + F.exp(-odds))
-    return joined.select("row", F.struct("own", "site.host", "site.path", score.alias("score"),
-                                         (score >= 0.5).alias("keep")).alias("quality"))
+    return joined.select("row", F.struct("own", F.col("of_host").alias("host"), F.col("of_path").alias("path"),
+                                         score.alias("score"), (score >= 0.5).alias("keep")).alias("quality"))
 
 
 def score_quality(documents: DataFrame, own: Column, host: Column, path: Column) -> DataFrame:
     """Add the struct ``quality`` (``own``, ``host``, ``path``, ``score``, ``keep``) to every row.
 
     ``own`` is the text's probability of being good, ``host`` and ``path`` the
-    shrunk shares of good documents there, ``score`` all evidence together and
-    ``keep`` whether it reaches 0.5. Null hosts and paths form a site of their
+    shrunk shares of good ones among the other documents there, ``score`` all
+    evidence together and ``keep`` whether it reaches 0.5. Null hosts and paths form a site of their
     own. A column named ``quality`` is replaced.
     """
     others = [F.col("row")[c].alias(c) for c in documents.columns if c != "quality"]
@@ -142,7 +156,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document; its source is the host, its language there the path."""
     documents = table(spark, data_dir, "documents")
     weights = fit_quality(documents, table(spark, data_dir, "labels"))
-    own = written(documents.select("doc_id", "source", "lang", text_quality(F.col("text"), weights).alias("own")), "text-quality")
+    own = documents.select("doc_id", "source", "lang", text_quality(F.col("text"), weights).alias("own"))
     return score_quality(own, F.col("own"), F.col("source"), F.col("lang")).select(
         "doc_id", "source", "lang", "own", F.col("quality.host").alias("source_quality"),
         F.col("quality.path").alias("path_quality"), "quality.score", "quality.keep")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.llm.common import table, text_chunks, written
+from prepkit.llm.common import row_hash, table, text_chunks, written
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -190,7 +190,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 def _components(documents: DataFrame, text: str, doc_id: str, shingle: int, max_bits: int) -> DataFrame:
     """Per row: ``doc_id``, ``row`` (a hash of all columns), ``fingerprint``, ``root`` and ``component_id``."""
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(*documents.columns).alias("row"),
+    rows = documents.select(F.col(doc_id).alias("doc_id"), row_hash(documents).alias("row"),
                             F.col(text).alias("text"))
     marked = written(with_fingerprints(rows, "text", shingle).drop("text"), "fingerprints")
     smallest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
@@ -224,15 +224,14 @@ def without_near_duplicates(documents: DataFrame, text: str = "text", doc_id: st
     first = found.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
     kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row") == F.col("first.row"))
     ranked = found.join(first, "root").select("doc_id", "row", kept.alias("kept"))
-    rows = documents.withColumn("_row", F.xxhash64(*documents.columns))
-    gone = ranked.filter("not kept").select(F.col("row").alias("_row")).distinct()
-    left = rows.join(gone, "_row", "left_anti")
-    repeated = ranked.filter("kept").groupBy("row").count().filter("count > 1").select(F.col("row").alias("_row"))
+    rows = documents.select(F.struct("*").alias("document"), row_hash(documents).alias("row"))
+    left = rows.join(ranked.filter("not kept").select("row").distinct(), "row", "left_anti")
+    repeated = ranked.filter("kept").groupBy("row").count().filter("count > 1").select("row")
     if not repeated.isEmpty():
         repeated = written(repeated, "repeated-rows")
-        left = left.join(repeated, "_row", "left_anti").unionByName(
-            left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
-    return left.select(*documents.columns)
+        left = left.join(repeated, "row", "left_anti").unionByName(
+            left.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return left.select("document.*")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from prepkit.llm import decontamination, language_model, licenses, neighbours, packing, simhash
+from prepkit.llm import decontamination, language_model, licenses, neighbours, packing, quality, simhash
 
 
 def _texts(n, seed=1, size=40):
@@ -92,6 +92,30 @@ def test_leaks_are_found_when_sentences_start_with_new_names(documents, spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in leaks) == [(1, 1), (2, 2)]
 
 
+def test_every_use_of_an_item_is_compared(documents, spark):
+    long = f"{QUESTION} How much did she earn in the end, if each of them also paid the driver of the bus to the market?"
+    bench = spark.createDataFrame([(1, QUESTION), (2, long)], "item_id long, text string")
+    mixed = "Last week Anna bought 1 apples for 2 dollars, then Bob sold 3 apples to Carl for 4 dollars in town."
+    merged = "Last week Bob bought 7 apples for 7 dollars, then Bob sold 7 apples to Bob for 7 dollars in town."
+    longer = long.replace("then Anna", "then one day Anna").replace("Anna", "Maria")
+    docs = documents((1, f"{mixed} {QUESTION}"), (2, f"{QUESTION} {mixed}"), (3, f"{mixed} {mixed}"), (4, merged), (5, longer),
+                     (6, f"{mixed} {merged} and so on {QUESTION} {merged}"), (8, "1 2 3 4 5 6 7 8 9 " * 500))
+    leaks = decontamination.benchmark_leaks(docs, bench).filter("doc_id <> 5 or item_id = 2").collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in leaks) == [(1, 1), (2, 1), (5, 2), (6, 1)]
+    assert all(r["consistency"] == 1 for r in leaks if r["item_id"] == 1)
+
+
+def test_columns_of_any_name_and_type_pass_through(documents, spark):
+    docs = (documents((1, QUESTION), (2, "another text of some words"), (3, "another text of some words"), (4, None))
+            .withColumns({"_row": F.lit("mine"), "row": F.lit(5), "a.b": F.col("doc_id"), "document": F.lit(None).cast("int"),
+                          "tags": F.create_map(F.lit("k"), F.col("doc_id"))}))
+    bench = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    passed = decontamination.without_leaks(simhash.without_near_duplicates(quality.good_documents(
+        docs, F.lit(0.9), F.col("source"), F.col("lang"))), bench)
+    assert passed.schema.names == docs.schema.names
+    assert sorted(map(str, passed.collect())) == sorted(map(str, docs.filter("doc_id in (2, 4)").collect()))
+
+
 def test_license_phrases_and_notices(documents):
     docs = documents((1, "CC BY cc-by x All rights reserved"), (2, None), (3, ""), (4, "cc"), (5, "all rights were reserved"),
                      (6, "Licensed under the new Apache License, Version 2.0 é"), (1, "GNU General Public License"),
@@ -180,6 +204,32 @@ def test_packed_pieces_fit_without_gaps(documents):
     assert packing.pack_documents(docs.limit(0), packing.vocabulary()).count() == 0
 
 
+def test_ids_equal_the_tokenizers_file_on_odd_texts():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    encode = packing.text_encoder(packing.vocabulary())
+    space = " " * 12_000
+    for text in (" " * 2_000_000, f"a{' ' * 1_500_000}b", f"x{space}", f"{space}\n1", f"{space}'s {space}!", f"é{space[:9999]}é\u3000{space}\x1c.",
+                 "\n\t" * 9000 + "word", "an <|endoftext|> in a text </s>", "", "z" * 300_000):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_products_are_computed_for_few_rows_of_clustered_vectors():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(100, 32))
+    vectors = centres[rng.integers(0, 100, 4000)] + rng.normal(size=(4000, 32)) * 0.1
+    codes = neighbours.learn_codes(vectors, float(np.sqrt((vectors ** 2).sum(axis=1).max())), 10)
+    probed = list(neighbours.probe(codes.radius, 11, codes.encode(vectors[:100], True), codes.encode(vectors, False)))
+    score = vectors[:100] @ vectors.T
+    hits = sum(len(np.intersect1d(np.argsort(-score[q])[:11], rows)) for q, rows in probed)
+    assert sorted(q for q, _ in probed) == list(range(100)) and hits >= 0.9 * 1100
+    assert sum(len(rows) for _, rows in probed) < 0.2 * score.size
+
+
 def test_neighbours_are_nearly_all_found(spark):
     rng = np.random.default_rng(9)
     vectors = rng.normal(size=(600, 16)).astype(np.float32) * rng.uniform(0.5, 2, (600, 1)).astype(np.float32)

@@ -68,10 +68,18 @@ def test_quality_keeps_good_texts_and_shrinks_small_sites(documents, spark):
 
     sites = spark.createDataFrame([("big", "a", 1.0)] * 200 + [("bad", "a", 0.0)] * 200 + [("new", "a", 0.0)],
                                   "host string, path string, own double")
-    share = {r["host"]: r["path_good"] for r in quality.site_posteriors(sites).collect()}
+    share = {r["host"]: r["quality"]["path"] for r in
+             quality.score_quality(sites, F.col("own"), F.col("host"), F.col("path")).collect()}
     assert share["bad"] < share["new"] < 0.5 < share["big"]
 
 
+def test_a_site_says_nothing_of_its_only_document(spark):
+    sites = spark.createDataFrame([("strong", "a", 0.9)] * 20 + [("weak", "a", 0.1)] * 20 + [("lone", "a", 0.35)],
+                                  "host string, path string, own double")
+    found = quality.score_quality(sites, F.col("own"), F.col("host"), F.col("path")).filter("host = 'lone'").first()
+    assert abs(found["quality"]["score"] - 0.35) < 1e-9
+
+
 def test_sampled_classes_keep_their_natural_shares(documents, spark):
     """Texts tell nothing here, so the probability has to be the share of good labels."""
     docs = documents(*((k, "all texts are the same") for k in range(2000)))
