@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from prepkit.functions.names import col, require_columns
 from prepkit.operators import columns as C
 from prepkit.operators import dedup, inference, missing, outliers
-from prepkit.session import job_dir
+from prepkit.session import job_dir, scratch_dir
 from prepkit.sources.store import TableStore
 from prepkit.sources.tables import read_table
 
@@ -90,7 +90,7 @@ OPERATIONS = {
     "fixed_decimals": C.fixed_decimals,
 }
 
-#: Operations that can change the number of rows; only after these is it counted.
+#: Operations that can change the number of rows; their results are stored and counted.
 ROW_FILTERS = {"remove_duplicates", "outliers_remove", "handle_outliers", "fill_missing", "impute", "drop_missing_rows"}
 
 
@@ -115,9 +115,14 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def run_recipe(df: DataFrame, steps: Sequence[tuple[str, Mapping]], table_name: str
+def run_recipe(df: DataFrame, steps: Sequence[tuple[str, Mapping]], table_name: str, folder: str
                ) -> tuple[DataFrame, DataFrame]:
-    """Apply the steps; return the result and its audit rows."""
+    """Apply the steps; return the result and its audit rows.
+
+    What a step leaves that can change the number of rows is written below
+    ``folder``, so neither counting it nor a later step runs it again. The
+    result reads from there.
+    """
     validate_recipe(df, steps)
     rows = df.count()
     audit = []
@@ -126,6 +131,8 @@ def run_recipe(df: DataFrame, steps: Sequence[tuple[str, Mapping]], table_name:
         before = rows
         out = OPERATIONS[name](out, **params)
         if name in ROW_FILTERS:
+            out.write.parquet(f"{folder}/{i}")
+            out = df.sparkSession.read.schema(out.schema).parquet(f"{folder}/{i}")
             rows = out.count()
         audit.append((table_name, i, name, json.dumps(params, sort_keys=True, default=str), before, rows,
                       dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
@@ -133,8 +140,11 @@ def run_recipe(df: DataFrame, steps: Sequence[tuple[str, Mapping]], table_name:
 
 
 def preview_recipe(df: DataFrame, steps: Sequence[tuple[str, Mapping]], rows: int = 20) -> DataFrame:
-    """The first rows that a recipe would give; nothing is stored."""
-    return run_recipe(df, steps, "preview")[0].limit(rows)
+    """The first rows that a recipe would give; nothing is stored or counted."""
+    validate_recipe(df, steps)
+    for name, params in steps:
+        df = OPERATIONS[name](df, **params)
+    return df.limit(rows)
 
 
 INSPECTION_RECIPE = [
@@ -164,8 +174,9 @@ SITE_RECIPE = [
 
 def apply_recipe(store: TableStore, df: DataFrame, steps, table_name: str) -> tuple[DataFrame, DataFrame]:
     """Run a recipe, save the result as the working table and append its audit rows."""
-    out, audit = run_recipe(df, steps, table_name)
-    saved = store.save(f"working/{table_name}", out)
+    with scratch_dir(df.sparkSession, "recipe-steps") as folder:
+        out, audit = run_recipe(df, steps, table_name, folder)
+        saved = store.save(f"working/{table_name}", out)
     store.append("applied_steps", audit)
     return saved, audit
 

@@ -7,7 +7,8 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -78,6 +79,17 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return path
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for tables that are needed for a while; it is removed at the end."""
+    path = work_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """The folder that keeps a job's tables and checkpoints for one input folder.
 

@@ -137,9 +137,9 @@ def ingest_tables(store: TableStore, tables: Mapping[str, DataFrame],
     return out
 
 
-def table_name_for_file(file_name: str) -> str:
+def table_name_for_file(file_name: Column) -> Column:
     """File name up to its first dot, with '-' replaced by '_'."""
-    return file_name.split(".", 1)[0].replace("-", "_")
+    return F.replace(F.substring_index(file_name, ".", 1), F.lit("-"), F.lit("_"))
 
 
 def _csv_fields(header_line: str) -> list[str]:
@@ -181,18 +181,21 @@ def parse_csv_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     return parsed.select(*out)
 
 
-def _inferred_type(all_int: bool, all_long: bool, all_num: bool, all_bool: bool, non_null: int) -> str:
-    if non_null == 0:
-        return "string"
-    if all_long:
-        return "bigint"
-    if all_int:
-        return "decimal(38,0)"
-    if all_num:
-        return "double"
-    if all_bool:
-        return "boolean"
-    return "string"
+def _column_kind(value: Column) -> Column:
+    """The type, as text, that all values of a group convert to."""
+    text = P.strip_text(value)
+    every = lambda fits: F.bool_and(F.when(value.isNotNull(), fits))
+    integer = text.rlike(INTEGER_TEXT)
+    return (F.when(every(integer & text.try_cast("bigint").isNotNull()), "bigint")
+            .when(every(integer & text.try_cast("decimal(38,0)").isNotNull()), "decimal(38,0)")
+            .when(every(text.rlike(P.DECIMAL_PATTERN)), "double")
+            .when(every(value.isin(*BOOLEAN_TEXT)), "boolean").otherwise("string"))
+
+
+def _as_kind(value: Column, kind: str) -> Column:
+    if kind in ("bigint", "decimal(38,0)"):
+        return P.strip_text(value).try_cast(kind)
+    return P.parse_decimal(value) if kind == "double" else F.lower(value) == "true" if kind == "boolean" else value
 
 
 def import_csv_lines(store: TableStore, upload_lines: DataFrame) -> DataFrame:
@@ -202,51 +205,33 @@ def import_csv_lines(store: TableStore, upload_lines: DataFrame) -> DataFrame:
     38-digit decimal when some need more than 64 bits),
     double when every value is a decimal number, boolean for True/False
     words, else string. A table that already exists is left unchanged.
+
+    Files with the same header and types are written together, so the number
+    of jobs depends on how many kinds of files there are, not on how many files.
     """
-    spark = upload_lines.sparkSession
-    headers = (upload_lines.where(F.col("line_no") == 1).select("file_name", "line").collect())
+    headers = upload_lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("line").alias("header"))
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for r in headers:
-        layouts.setdefault(tuple(_csv_fields(r["line"])), []).append(r["file_name"])
-    records = upload_lines.where(F.col("line_no") > 1)
-    for header, files in layouts.items():
-        parsed = parse_csv_lines(records.where(F.col("file_name").isin(files)), header).persist()
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, name in enumerate(header):
-            v = F.col(f"`{name}`")
-            t = P.strip_text(v)
-            aggs += [F.count(v).alias(f"n{i}"),
-                     F.bool_and(F.when(v.isNotNull(), t.rlike(INTEGER_TEXT) & t.try_cast("decimal(38,0)").isNotNull())
-                                ).alias(f"i{i}"),
-                     F.bool_and(F.when(v.isNotNull(), t.rlike(INTEGER_TEXT) & t.try_cast("bigint").isNotNull())
-                                ).alias(f"l{i}"),
-                     F.bool_and(F.when(v.isNotNull(), t.rlike(P.DECIMAL_PATTERN))).alias(f"d{i}"),
-                     F.bool_and(F.when(v.isNotNull(), v.isin(*BOOLEAN_TEXT))).alias(f"b{i}")]
-        decisions = parsed.groupBy("file_name").agg(*aggs).collect()
-        for d in decisions:
-            name = table_name_for_file(d["file_name"])
-            if store.exists(name):
-                continue
-            exprs = []
-            for i, h in enumerate(header):
-                kind = _inferred_type(bool(d[f"i{i}"]), bool(d[f"l{i}"]), bool(d[f"d{i}"]), bool(d[f"b{i}"]), d[f"n{i}"])
-                v = F.col(f"`{h}`")
-                if kind in ("bigint", "decimal(38,0)"):
-                    e = P.strip_text(v).try_cast(kind)
-                elif kind == "double":
-                    e = P.parse_decimal(v)
-                elif kind == "boolean":
-                    e = F.lower(v) == "true"
-                else:
-                    e = v
-                exprs.append(e.alias(h.replace(" ", "_")))
-            table = (parsed.where(F.col("file_name") == d["file_name"]).orderBy("line_no").select(*exprs))
-            store.save(name, table)
+    for r in headers.select("header").distinct().collect():
+        layouts.setdefault(tuple(_csv_fields(r["header"])), []).append(r["header"])
+    stored = upload_lines.sparkSession.createDataFrame([(n,) for n in store.table_names()], "stored string")
+    new = headers.join(stored, table_name_for_file(F.col("file_name")) == F.col("stored"), "left_anti")
+    records = upload_lines.where(F.col("line_no") > 1).join(new, "file_name")
+    for header, lines in layouts.items():
+        parsed = parse_csv_lines(records.where(F.col("header").isin(lines)), header).persist()
+        names = [h.replace(" ", "_") for h in header]
+        table_name = max(names, key=len) + "_"  # no column has this name
+        kinds = parsed.groupBy("file_name").agg(F.array(*(_column_kind(col(h)) for h in header)).alias("kinds")).persist()
+        for r in kinds.select("kinds").distinct().collect():
+            alike = kinds.where(F.col("kinds") == F.array(*map(F.lit, r["kinds"]))).select("file_name")
+            store.save_each(parsed.join(alike, "file_name", "left_semi")
+                            .repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+                            .select(table_name_for_file(F.col("file_name")).alias(table_name),
+                                    *(_as_kind(col(h), kind).alias(n) for h, n, kind in zip(header, names, r["kinds"], strict=True))),
+                            table_name)
+        kinds.unpersist()
         parsed.unpersist()
-    counts = (upload_lines.groupBy("file_name")
-              .agg(F.count_if(F.col("line_no") > 1).alias("rows")))
-    return counts.select(F.regexp_replace(F.substring_index("file_name", ".", 1), "-", "_").alias("table_name"),
-                         F.col("rows").cast("bigint").alias("rows"))
+    counts = upload_lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("rows"))
+    return counts.select(table_name_for_file(F.col("file_name")).alias("table_name"), F.col("rows").cast("bigint").alias("rows"))
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None,

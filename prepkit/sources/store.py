@@ -11,6 +11,8 @@ removing them is left to the owner of the storage.
 from __future__ import annotations
 
 import re
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,16 +70,39 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version, schema included, then read it back."""
+    def _next_path(self, name: str) -> str:
         nxt = (self.current_version(name) or 0) + 1
         used = set(self._list(f"{self.root}/{name}"))
         while f"v{nxt:06d}" in used:
             nxt += 1
-        target = f"{self.root}/{name}/v{nxt:06d}"
+        return f"{self.root}/{name}/v{nxt:06d}"
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version, schema included, then read it back."""
+        target = self._next_path(name)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
+    def save_each(self, df: DataFrame, by: str) -> None:
+        """Write the next version of the table that ``by`` names in each row, for all tables in one job.
+
+        The rows are first written together to a folder of this call, from where
+        each table's files move to their place. ``by`` itself is not stored.
+        """
+        staged = f"{self.root}/staged-{uuid.uuid4().hex}"
+        df.write.partitionBy(by).parquet(staged)
+        fs, folder = self._fs(staged)
+        for entry in self._list(staged):
+            if "=" not in entry:
+                continue
+            target = self._next_path(unquote(entry.split("=", 1)[1]))
+            place = self._fs(target)[1]
+            fs.mkdirs(place.getParent())
+            if not fs.rename(self._fs(f"{staged}/{entry}")[1], place):
+                raise OSError(f"could not move {entry} to {target}")
+            fs.create(self._fs(f"{target}/_SUCCESS")[1]).close()
+        fs.delete(folder, True)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Create the table if absent, else append rows by column position.
 

@@ -56,3 +56,20 @@ def test_large_integers_survive_and_stored_uploads_stay(spark, tmp_path):
     assert [(r["id"], r["big"] and int(r["big"]), r["note"]) for r in rows] == [(1, 12345678901234567890, 'a, "b"'), (2, None, "x")]
     import_csv_lines(store, uploads.withColumn("line", F.replace("line", F.lit("x"), F.lit("y"))))
     assert store.versions("a_b") == [1]
+
+
+def test_jobs_do_not_grow_with_the_number_of_uploads(spark, tmp_path):
+    """Made-up uploads of one layout; a name with odd characters and a column named like the file are kept."""
+    def upload(files):
+        lines = [(f"a%{k} é.csv", n, text) for k in range(files) for n, text in
+                 [(1, '"id","some words"'), (2, f"{k},x"), (3, f"{k},NA"), (1, '"id","some words"')]]
+        store = TableStore(spark, str(tmp_path / str(files)))
+        spark.sparkContext.setJobGroup(f"{files} uploads", "import")
+        import_csv_lines(store, spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+        spark.sparkContext.setJobGroup("other", "other")
+        return store, len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{files} uploads"))
+
+    (_, few), (store, many) = upload(2), upload(25)
+    assert few == many
+    assert store.table_names() == sorted(f"a%{k} é" for k in range(25))
+    assert [tuple(r) for r in store.read("a%7 é").orderBy("some_words").collect()] == [(7, None), (7, "x")]
