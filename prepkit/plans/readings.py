@@ -18,6 +18,9 @@ from prepkit.session import job_dir
 from prepkit.sources.store import TableStore
 from prepkit.sources.tables import read_table
 
+#: Size of the changes kept beside a stored table, as a share of its own, from which they are merged into it.
+MAX_CHANGES = 0.25
+
 
 def latest_versions(readings: DataFrame, key: str = "reading_id", version: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
@@ -27,7 +30,7 @@ def latest_versions(readings: DataFrame, key: str = "reading_id", version: str =
     others = [c for c in readings.columns if c != key]
     latest = (readings.groupBy(col(key))
               .agg(F.max_by(F.struct(*[col(c) for c in others]), col(version)).alias("_row")))
-    return latest.select(col(key), *[F.col("_row")[c].alias(c) for c in others]).select(*readings.columns)
+    return latest.select(col(key), *[F.col("_row")[c].alias(c) for c in others]).select(*[col(c) for c in readings.columns])
 
 
 def normalized_status(c: Column) -> Column:
@@ -45,7 +48,12 @@ def conform_readings(readings: DataFrame) -> DataFrame:
 
 def daily_consumption(readings: DataFrame) -> DataFrame:
     """Energy per meter and calendar day of ``read_at`` from the latest versions."""
-    latest = latest_versions(readings.select("reading_id", "received_at", "meter_id", "read_at", "kwh"))
+    return daily_consumption_of_latest(
+        latest_versions(readings.select("reading_id", "received_at", "meter_id", "read_at", "kwh")))
+
+
+def daily_consumption_of_latest(latest: DataFrame) -> DataFrame:
+    """Energy per meter and calendar day of ``read_at`` where ``latest`` has one row per reading."""
     valid = latest.where(F.col("kwh").isNotNull() & ~F.isnan(F.col("kwh")))
     return (valid.groupBy("meter_id", F.to_date("read_at").alias("day"))
             .agg(F.sum("kwh").alias("kwh_total"), F.count("reading_id").alias("reads")))
@@ -74,19 +82,34 @@ def curated_readings(readings: DataFrame) -> DataFrame:
 
 
 def upsert_latest(store: TableStore, name: str, batch: DataFrame, key: str = "reading_id",
-                  version: str = "received_at") -> DataFrame:
-    """Merge a batch into a stored table holding the latest version per key.
+                  version: str = "received_at", max_changes: float = MAX_CHANGES) -> DataFrame:
+    """Merge a batch into a stored table and return the latest version per key.
+
+    Only the batch is written, beside the table. Once all such changes exceed
+    ``max_changes`` of the table's size, they are merged into a new version of it,
+    which becomes visible only when complete. Merging a batch again, after
+    a stop at any point, gives the same table.
+    """
+    if not store.exists(name):
+        return store.save(name, latest_versions(batch, key, version))
+    store.add_changes(name, latest_versions(batch, key, version))
+    latest = read_latest(store, name, key, version)
+    return store.save(name, latest) if store.changes_share(name) > max_changes else latest
+
+
+def read_latest(store: TableStore, name: str, key: str = "reading_id", version: str = "received_at") -> DataFrame:
+    """The latest version per key of a table that batches were merged into.
 
-    The merged table is written as a new version and becomes visible only
-    when complete, so a stop mid-merge leaves the previous version intact
-    and rerunning the merge gives the same table.
+    Only stored rows whose key has changed are compared with the changes; the
+    others pass as they are, without a shuffle while the changed keys fit a broadcast.
     """
-    if store.exists(name):
-        current = store.read(name)
-        merged = latest_versions(current.unionByName(batch.select(*current.columns)), key, version)
-    else:
-        merged = latest_versions(batch, key, version)
-    return store.save(name, merged)
+    stored, changes = store.read(name), store.changes(name)
+    if changes is None:
+        return stored
+    changed = changes.select(col(key))
+    same = stored[f"`{key}`"].eqNullSafe(changed[f"`{key}`"])
+    compared = stored.join(changed, same, "left_semi").unionByName(changes)
+    return stored.join(changed, same, "left_anti").unionByName(latest_versions(compared, key, version))
 
 
 # ----------------------------------------------------------------- jobs

@@ -4,8 +4,9 @@ A table is a folder of numbered versions (``v000001``, ...). A save writes
 the next version in full and becomes visible only when Spark's commit has
 written ``_SUCCESS``, so readers never see a half-written table and a save
 never overwrites the folder it is reading from. Appends add files to the
-current version through the same commit protocol. Old versions are kept;
-removing them is left to the owner of the storage.
+current version through the same commit protocol. Changes to rows of a version
+can be kept beside it (``v000001-changes``) until they are merged into the next
+one. Old versions are kept; removing them is left to the owner of the storage.
 """
 
 from __future__ import annotations
@@ -120,6 +121,24 @@ class TableStore:
         aligned.write.mode("append").parquet(self.path(name))
         return self.read(name)
 
+    def add_changes(self, name: str, df: DataFrame) -> None:
+        """Keep rows beside the current version, in its columns and types; :meth:`read` does not see them."""
+        rows = df.select(*[col(f.name).cast(f.dataType).alias(f.name) for f in self.read(name).schema])
+        rows.write.mode("append").parquet(f"{self.path(name)}-changes")
+
+    def changes(self, name: str) -> DataFrame | None:
+        """All rows kept beside the current version; None if there are none."""
+        path = f"{self.path(name)}-changes"
+        return self.spark.read.schema(self.read(name).schema).parquet(path) if self._exists(f"{path}/_SUCCESS") else None
+
+    def changes_share(self, name: str) -> float:
+        """Bytes of the changes kept beside the current version, divided by its own."""
+        def size(path: str) -> int:
+            fs, p = self._fs(path)
+            return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+        return size(f"{self.path(name)}-changes") / max(size(self.path(name)), 1)
+
     def save_if_absent(self, name: str, df: DataFrame) -> bool:
         """Save only when no version exists; True when written."""
         if self.exists(name):

@@ -8,16 +8,14 @@ converge to; the streams compute the same thing incrementally.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from prepkit.functions.names import col
 from prepkit.operators import outliers
-from prepkit.plans.readings import conform_readings, upsert_latest
+from prepkit.plans.readings import conform_readings, daily_consumption_of_latest, read_latest, upsert_latest
 from prepkit.session import job_dir
 from prepkit.sources.store import TableStore
 from prepkit.sources.tables import table_path
@@ -72,55 +70,19 @@ def flag_outliers(stream: DataFrame, fit: outliers.Fit, column: str = "kwh",
     return stream.select("*", outliers.outlier_flag(fit, x).alias(flag_name))
 
 
-_DELTA_SCHEMA = "meter_id long, day date, kwh_delta double, reads_delta long"
-_STATE_SCHEMA = "received_at timestamp_ntz, meter_id long, day date, kwh double, counted boolean"
-
-
-def _latest_contribution(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one reading_id: retract the previous version's contribution and add the new one."""
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["received_at"].idxmax()]
-        if newest is None or row["received_at"] > newest["received_at"]:
-            newest = row
-    if newest is None:
-        return
-    prev = state.get if state.exists else None
-    if prev is not None and pd.Timestamp(prev[0]) >= pd.Timestamp(newest["received_at"]):
-        return
-    kwh = newest["kwh"]
-    counted = kwh is not None and not pd.isna(kwh)
-    day = pd.Timestamp(newest["read_at"]).date()
-    rows = []
-    if prev is not None and prev[4]:
-        rows.append((prev[1], prev[2], -float(prev[3]), -1))
-    if counted:
-        rows.append((int(newest["meter_id"]), day, float(kwh), 1))
-    state.update((pd.Timestamp(newest["received_at"]).to_pydatetime(), int(newest["meter_id"]), day,
-                  float(kwh) if counted else None, bool(counted)))
-    if rows:
-        yield pd.DataFrame(rows, columns=["meter_id", "day", "kwh_delta", "reads_delta"])
-
-
-def daily_contribution_deltas(stream: DataFrame) -> DataFrame:
-    """Per reading, +/- changes to (meter, day) totals as newer versions arrive.
-
-    State holds the latest version seen per reading_id, so a correction
-    retracts what the earlier version added, late reads land on the day of
-    ``read_at``, and exact re-deliveries change nothing.
-    """
-    slim = stream.select("reading_id", "meter_id", "read_at", "received_at", "kwh")
-    return slim.groupBy("reading_id").applyInPandasWithState(
-        _latest_contribution, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def merge_latest(stream: DataFrame, store: TableStore, name: str, checkpoint: str) -> DataFrame:
+    """Merge everything available now into a stored table and return the latest version of every reading.
 
+    A correction replaces the earlier version whenever it arrives, and exact
+    re-deliveries change nothing. Neither does merging a batch twice, so one
+    that was cut off is simply merged again.
+    """
+    def merge(batch: DataFrame, _: int) -> None:
+        upsert_latest(TableStore(batch.sparkSession, store.root), name, batch)
 
-def daily_totals(deltas: DataFrame) -> DataFrame:
-    """Fold contribution deltas into (meter_id, day, kwh_total, reads)."""
-    return (deltas.groupBy("meter_id", "day")
-            .agg(F.sum("kwh_delta").alias("kwh_total"), F.sum("reads_delta").alias("reads"))
-            .where(F.col("reads") > 0))
+    (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return read_latest(store, name)
 
 
 # ------------------------------------------------------------------ jobs
@@ -138,18 +100,10 @@ def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of every reading, merged into a stored table batch by batch.
-
-    Merging a batch twice changes nothing, so a batch that was cut off is simply merged again.
-    """
+    """The latest version of every reading, merged into a stored table batch by batch."""
     base = job_dir(spark, "streams/readings-latest", data_dir)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        upsert_latest(TableStore(batch.sparkSession, base), "readings", batch)
-
-    (read_stream(spark, table_path(data_dir, "readings")).writeStream.foreachBatch(merge)
-     .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return TableStore(spark, base).read("readings")
+    return merge_latest(read_stream(spark, table_path(data_dir, "readings")), TableStore(spark, base), "readings",
+                        f"{base}/checkpoint")
 
 
 def stream_conformed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,11 +123,11 @@ def stream_flagged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily energy per meter maintained from the readings stream."""
-    output, checkpoint = _paths(spark, "readings-daily", data_dir)
-    run_to_folder(daily_contribution_deltas(read_stream(spark, table_path(data_dir, "readings"))),
-                  output, checkpoint)
-    return daily_totals(spark.read.parquet(output))
+    """Daily energy per meter from the latest versions that the readings stream has brought."""
+    base = job_dir(spark, "streams/readings-by-day", data_dir)
+    needed = read_stream(spark, table_path(data_dir, "readings")).select(
+        "reading_id", "received_at", "meter_id", "read_at", "kwh")
+    return daily_consumption_of_latest(merge_latest(needed, TableStore(spark, base), "readings", f"{base}/checkpoint"))
 
 
 # Reference SQL (DuckDB dialect) for what the streams converge to.

@@ -27,6 +27,22 @@ def test_a_correction_in_a_later_batch_replaces_the_earlier_value(spark, tmp_pat
     assert sorted((r["reading_id"], r["kwh"]) for r in out.collect()) == [(1, 9.0), (2, 2.0), (3, 3.0)]
 
 
+def test_small_batches_are_kept_beside_the_table_until_they_add_up(spark, tmp_path):
+    schema = "reading_id long, received_at int, kwh double, `a.b` string"
+    store, expected, merged = TableStore(spark, str(tmp_path)), {}, []
+    start = [(k, 5, k / 7, f"first {k}") for k in range(20_000)] + [(None, 5, 0.0, None)]
+    batches = [start, [(3, 6, 1.0, "new"), (4, 4, 1.0, "late"), (-1, 1, 1.0, None)], [(3, 7, 2.0, "newer"), (None, 6, 3.0, "no id")],
+               [(3, 6, 1.0, "new")], [(k, 8, k / 3, f"second {k}") for k in range(0, 20_000, 2)]]
+    for batch in batches:
+        for row in batch:
+            if row[0] not in expected or expected[row[0]][1] < row[1]:
+                expected[row[0]] = row
+        latest = readings.upsert_latest(store, "t", spark.createDataFrame(batch, schema))
+        assert sorted(map(tuple, latest.collect()), key=repr) == sorted(expected.values(), key=repr)
+        merged.append(store.versions("t")[-1])
+    assert merged == [1, 1, 1, 1, 2] and store.changes("t") is None
+
+
 def test_audit_rows_are_added_to_the_stored_ones(spark, small_dir):
     stored = lambda: TableStore(spark, job_dir(spark, "recipes", small_dir)).read("applied_steps").count()
     assert recipe.inspections_recipe_audit(spark, small_dir).count() == 4

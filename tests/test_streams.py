@@ -3,7 +3,10 @@
 import os
 import tempfile
 
-from prepkit.plans.readings import daily_consumption
+from pyspark.sql import functions as F
+
+from prepkit.plans.readings import daily_consumption, daily_consumption_of_latest
+from prepkit.sources.store import TableStore
 from prepkit.streaming import readings_stream as S
 
 
@@ -17,20 +20,15 @@ def _rows(df):
     return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
 
 
-def test_daily_stream_equals_batch_across_restart(spark, small_dir):
+def test_daily_stream_equals_batch_across_restart(spark, small_dir, tmp_path):
     readings = spark.read.parquet(os.path.join(small_dir, "readings.parquet"))
-    src = tempfile.mkdtemp(prefix="prepkit-stream-src-")
-    out = tempfile.mkdtemp(prefix="prepkit-stream-out-")
-    ckpt = tempfile.mkdtemp(prefix="prepkit-stream-ckpt-")
-    # Feed the table in two deliveries, with a stop between them.
-    half = readings.where("reading_id % 2 = 0")
-    rest = readings.where("reading_id % 2 = 1")
-    half.write.mode("append").parquet(src)
-    S.run_to_folder(S.daily_contribution_deltas(S.read_stream(spark, src)), out, ckpt)
-    rest.write.mode("append").parquet(src)
-    S.run_to_folder(S.daily_contribution_deltas(S.read_stream(spark, src)), out, ckpt)
-    got = S.daily_totals(spark.read.parquet(out))
-    assert _rows(got) == _rows(daily_consumption(readings))
+    src, store = str(tmp_path / "source"), TableStore(spark, str(tmp_path / "tables"))
+    # Feed the table in two deliveries, with a stop between them; corrections may come before what they correct.
+    first = F.hash("received_at") % 2 == 0
+    for delivery in (readings.where(first), readings.where(~first)):
+        delivery.write.mode("append").parquet(src)
+        latest = S.merge_latest(S.read_stream(spark, src), store, "readings", str(tmp_path / "checkpoint"))
+    assert _rows(daily_consumption_of_latest(latest)) == _rows(daily_consumption(readings))
 
 
 def test_dedup_stream_once_per_row(spark, small_dir):
