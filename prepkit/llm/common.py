@@ -39,6 +39,21 @@ def row_hash(df: DataFrame) -> Column:
                         for f in df.schema))
 
 
+#: A group is large if it holds more than one in this many of all rows, so there are fewer large groups than that.
+LARGE_GROUPS = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Join ``rows`` with the one row of ``groups`` for their key, where ``n`` is how many rows have it.
+
+    Large groups are broadcast and their rows stay where they are, so that none meets in one task.
+    """
+    is_large = F.col("n") > n_rows // LARGE_GROUPS
+    large = F.broadcast(groups.filter(is_large).drop("n"))
+    return rows.join(large, key).unionByName(
+        rows.join(large.select(key), key, "left_anti").join(groups.filter(~is_large).drop("n"), key))
+
+
 def remainder(doc_id: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``; a null id gives 0."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % divisor, F.lit(0))

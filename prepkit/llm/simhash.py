@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.llm.common import row_hash, table, text_chunks, written
+from prepkit.llm.common import join_groups, row_hash, table, text_chunks, written
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -193,11 +193,13 @@ def _components(documents: DataFrame, text: str, doc_id: str, shingle: int, max_
     rows = documents.select(F.col(doc_id).alias("doc_id"), row_hash(documents).alias("row"),
                             F.col(text).alias("text"))
     marked = written(with_fingerprints(rows, "text", shingle).drop("text"), "fingerprints")
-    smallest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+    smallest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
     roots = connected(near_links(smallest, max_bits)).withColumnRenamed("node", "fingerprint")
     members = smallest.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = members.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    return marked.join(members.join(least, "root").drop("smallest"), "fingerprint")
+    least = members.groupBy("root").agg(F.min("smallest").alias("component_id"), F.count("*").alias("n"))
+    n_rows = marked.count()
+    groups = written(join_groups(members, least, "root", n_rows).drop("smallest"), "fingerprint-groups")
+    return join_groups(marked, groups, "fingerprint", n_rows)
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = SHINGLE,
@@ -221,9 +223,10 @@ def without_near_duplicates(documents: DataFrame, text: str = "text", doc_id: st
     one stays.
     """
     found = written(_components(documents, text, doc_id, shingle, max_bits), "components")
-    first = found.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    first = written(found.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"),
+                                              F.count("*").alias("n")), "first-rows")
     kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row") == F.col("first.row"))
-    ranked = found.join(first, "root").select("doc_id", "row", kept.alias("kept"))
+    ranked = join_groups(found, first, "root", found.count()).select("doc_id", "row", kept.alias("kept"))
     rows = documents.select(F.struct("*").alias("document"), row_hash(documents).alias("row"))
     left = rows.join(ranked.filter("not kept").select("row").distinct(), "row", "left_anti")
     repeated = ranked.filter("kept").groupBy("row").count().filter("count > 1").select("row")

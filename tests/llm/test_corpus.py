@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from prepkit.llm import decontamination, language_model, licenses, neighbours, packing, quality, simhash
+from prepkit.llm import common, decontamination, language_model, licenses, neighbours, packing, quality, simhash
 
 
 def _texts(n, seed=1, size=40):
@@ -250,6 +250,14 @@ def test_neighbours_are_nearly_all_found(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_large_groups_join_like_small_ones(spark):
+    keys = [7] * 2000 + list(range(1000)) + [None] * 3
+    rows = spark.createDataFrame(list(enumerate(keys)), "at long, key long")
+    groups = spark.createDataFrame([(k, k * 2, keys.count(k)) for k in range(900)], "key long, twice long, n long")
+    got = common.join_groups(rows, groups, "key", len(keys)).select("at", "key", "twice").collect()
+    assert sorted(map(tuple, got)) == [(at, k, k * 2) for at, k in enumerate(keys) if k is not None and k < 900]
+
+
 def test_language_model_counts_and_adds_up(documents):
     texts = [*_texts(150), None, "", "Ab aB ab", "x" * 100_000]
     docs = documents(*enumerate(texts), (0, texts[0]))
