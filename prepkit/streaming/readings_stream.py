@@ -1,8 +1,8 @@
 """Structured Streaming over the readings feed.
 
-Every query writes to a folder sink with a checkpoint, so a stopped query
-resumes where it left off and the file sink's commit log makes its output
-exactly-once. The batch jobs of the library define what each stream must
+Every query keeps a checkpoint, so a stopped query resumes where it left off.
+Most write to a folder sink, whose commit log makes the output exactly-once;
+the others merge batches into a stored table, which may safely be repeated. The batch jobs of the library define what each stream must
 converge to; the streams compute the same thing incrementally.
 """
 
