@@ -26,3 +26,9 @@ def test_a_task_counts_the_values_of_one_column(stored):
     counts = P.frequency_table(stored)
     assert _columns_read(counts) == [["a"], ["b"], ["c"]]
     assert {r["column_name"]: r["count"] for r in counts.groupBy("column_name").count().collect()} == {"a": 50, "b": 7, "c": 50}
+
+
+@pytest.mark.parametrize("profile", [P.profile_text, P.profile_moments])
+def test_text_and_moments_are_summed_column_by_column(stored, profile):
+    assert _columns_read(profile(stored)) == [["a"], ["b"], ["c"]]
+    assert {r["column_name"] for r in profile(stored).collect()} == {"a", "b", "c"}
