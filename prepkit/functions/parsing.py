@@ -7,6 +7,8 @@ job, whatever the ANSI setting.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,10 +59,21 @@ def parse_decimal(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def layout_shape(layout: str) -> str:
+    """A pattern found in every text that fits ``layout``; empty if the layout has more than numbers, names of months and signs."""
+    runs = [(r[1], r[0]) for r in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", layout)]
+    if re.search(r"['\[\]]", layout) or any(letter and letter not in "yuMdHmsS" for letter, _ in runs):
+        return ""
+    return "".join(re.escape(run) if not letter else "[A-Za-z]+" if run.startswith("MMM") else "[0-9]+" for letter, run in runs)
+
+
 def parse_timestamp(c: Column, layout: str) -> Column:
-    """Whole-value parse with one layout into a zone-less timestamp, else null."""
-    t = strip_text(c.cast("string"))
-    return F.try_to_timestamp(t, F.lit(layout)).cast("timestamp_ntz")
+    """Whole-value parse with one layout into a zone-less timestamp, else null.
+
+    Text that does not have the layout's shape is not parsed: a failed parse costs far more than a pattern.
+    """
+    text = c.cast("string")
+    return F.when(text.rlike(layout_shape(layout)), F.try_to_timestamp(strip_text(text), F.lit(layout)).cast("timestamp_ntz"))
 
 
 def parse_timestamp_any(c: Column, layouts=GENERIC_DATETIME_LAYOUTS) -> Column:

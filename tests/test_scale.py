@@ -32,3 +32,13 @@ def test_a_task_counts_the_values_of_one_column(stored):
 def test_text_and_moments_are_summed_column_by_column(stored, profile):
     assert _columns_read(profile(stored)) == [["a"], ["b"], ["c"]]
     assert {r["column_name"] for r in profile(stored).collect()} == {"a", "b", "c"}
+
+
+def test_text_without_the_shape_of_a_layout_is_not_parsed(spark):
+    assert [bool(re.search(parsing.layout_shape("d-M-yyyy H:m:s"), t)) for t in ("7-12-2024 3:04:05", "7-12-2024", "TA10")] == [True, False, False]
+    texts = {"2024-3-7": "yyyy-M-d", " 7 Mar 2024 ": "d MMM yyyy", "Mar 7, 2024": "MMM d, yyyy", "3/7/2024": "M/d/yyyy", "20240307": "yyyyMMdd",
+             "7 o'clock": "yyyy-M-d"}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for text, layout in texts.items():
+        got = df.where(df.t == text).select(parsing.parse_timestamp(df.t, layout).alias("d")).first()["d"]
+        assert str(got) == ("None" if "clock" in text else "2024-03-07 00:00:00")
