@@ -42,3 +42,11 @@ def test_text_without_the_shape_of_a_layout_is_not_parsed(spark):
     for text, layout in texts.items():
         got = df.where(df.t == text).select(parsing.parse_timestamp(df.t, layout).alias("d")).first()["d"]
         assert str(got) == ("None" if "clock" in text else "2024-03-07 00:00:00")
+
+
+def test_quartiles_share_one_sketch(spark, monkeypatch):
+    sketches, sketch = [], ordered.F.percentile_approx
+    monkeypatch.setattr(ordered.F, "percentile_approx", lambda *a: sketches.append(a) or sketch(*a))
+    df = spark.range(10).selectExpr("cast(id * id as double) as v")
+    assert ordered.exact_quantiles(df, "v", [0.25, 0.75]) == (10, [5.25, 45.75])
+    assert len(sketches) == 1
