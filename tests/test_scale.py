@@ -28,6 +28,14 @@ def test_a_task_counts_the_values_of_one_column(stored):
     assert {r["column_name"]: r["count"] for r in counts.groupBy("column_name").count().collect()} == {"a": 50, "b": 7, "c": 50}
 
 
+def test_values_are_dealt_out_over_more_tasks_as_tables_grow(stored, monkeypatch):
+    monkeypatch.setattr(P, "VALUES_PER_TASK", 10)
+    monkeypatch.setattr(P, "COUNTED_ROWS", 20)
+    counts = P.frequency_table(stored)
+    assert counts.rdd.getNumPartitions() == 15  # 3 columns of 50 rows
+    assert {r["value"]: r["cnt"] for r in counts.where("column_name = 'b'").collect()} == {f"n{i}": 8 if i == 0 else 7 for i in range(7)}
+
+
 @pytest.mark.parametrize("profile", [P.profile_text, P.profile_moments])
 def test_text_and_moments_are_summed_column_by_column(stored, profile):
     assert _columns_read(profile(stored)) == [["a"], ["b"], ["c"]]
