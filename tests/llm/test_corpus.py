@@ -303,3 +303,19 @@ def test_language_model_backs_off_like_a_plain_one(documents):
     want = sorted(sum(math.log10(chances[a][b]) for a, b in zip(c, c[1:])) for c in words_of)
     got = sorted(r["score"] for r in language_model.score_documents(docs, model, counts).collect())
     assert got == pytest.approx(want)
+
+
+def test_language_model_keeps_many_pairs_in_a_row(documents):
+    """A row for each pair would take several times the room of the texts."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(40)) for _ in range(100)]
+    model, counts = language_model.fit_backoff_model(documents(*enumerate(texts)), resolution=300)
+    pairs = {p for t in texts for p in zip(["", *t.split()], [*t.split(), ""])}
+    assert 0 < counts.count() < len(pairs) / 20
+
+    codes = np.array([0, 3, -8, 5, -(1 << 62), 7, 299])
+    keys = np.sort(model.slices.keys(codes, codes[::-1].copy()))
+    dealt = [model.slices.unpack(model.slices.pack(keys[at]), k) for k, at in model.slices.dealt(keys)]
+    assert sorted(np.concatenate(dealt)) == list(keys)
+    for numbers in ([], [0], [255, 256], [-1, 1 << 40]):
+        assert language_model.unpacked(language_model.packed(np.array(numbers, np.int64))).tolist() == numbers
